@@ -45,3 +45,32 @@ def first_by_order(df: DataFrame, keys: list[str], order: list[Column],
     ordering = F.struct(*order)
     return (df.groupBy(*keys).agg(F.min_by(packed, ordering).alias("_row"))
             .select(*keys, *[F.col("_row")[c].alias(c) for c in value_cols]))
+
+
+def resolve_versions(versions: DataFrame, key: str, pick: str = "version_id",
+                     effective: str = "effective_date",
+                     expiration: str = "expiration_date") -> DataFrame:
+    """Disjoint validity intervals per key, each carrying the version with the least
+    ``pick`` among those in force there.
+
+    Computed on the (small) dimension itself: its boundary times split each key's
+    timeline into elementary intervals; every interval keeps the winning version's
+    columns with the interval as its new ``[effective, expiration)``. Joining facts to
+    the result gives at most one row per fact, with no shuffle or window on the fact
+    side.
+    """
+    cols = [c for c in versions.columns if c not in (key, effective, expiration)]
+    bounds = (versions.select(key, F.col(effective).alias("_t"))
+              .union(versions.select(key, F.col(expiration).alias("_t"))).distinct())
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy("_t")
+    pieces = bounds.withColumn("_next", F.lead("_t").over(w)).where(F.col("_next").isNotNull())
+    p, v = pieces.alias("p"), versions.alias("v")
+    cover = p.join(v, (F.col(f"p.{key}") == F.col(f"v.{key}"))
+                   & (F.col(f"v.{effective}") <= F.col("p._t"))
+                   & (F.col("p._next") <= F.col(f"v.{expiration}")), "inner")
+    packed = F.struct(*[F.col(f"v.{c}").alias(c) for c in cols])
+    best = cover.groupBy(F.col(f"p.{key}").alias(key), F.col("p._t"), F.col("p._next")).agg(
+        F.min_by(packed, F.col(f"v.{pick}")).alias("_row"))
+    return best.select(key, *[F.col("_row")[c].alias(c) for c in cols],
+                       F.col("_t").alias(effective), F.col("_next").alias(expiration))
