@@ -38,8 +38,9 @@ def first_by_order(df: DataFrame, keys: list[str], order: list[Column],
                    value_cols: list[str]) -> DataFrame:
     """One row per key: the values of the row that sorts first by ``order``.
 
-    Done as a grouped ``min_by`` over a struct so partial aggregation runs before the
-    shuffle and no window sort of a hot key is needed.
+    ``order`` holds plain value columns (negate a numeric column for descending
+    order). Done as a grouped ``min_by`` over a struct so partial aggregation runs
+    before the shuffle and no window sort of a hot key is needed.
     """
     packed = F.struct(*[F.col(c) for c in value_cols])
     ordering = F.struct(*order)
