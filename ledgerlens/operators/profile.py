@@ -92,8 +92,7 @@ def equal_width_histogram(df: DataFrame, group_cols: list[str], value_col: str,
         F.col("_v").isNotNull())
     stats = data.groupBy(*g).agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
     stats = stats.withColumn("width", (F.col("_mx") - F.col("_mn")) / F.lit(bins))
-    return _histogram(data, stats, g, bins_col=F.when(F.col("width") == 0, F.lit(1))
-                      .otherwise(F.lit(bins)))
+    return _histogram(data, stats, g, bins_col=F.lit(bins))
 
 
 def fd_histogram(df: DataFrame, value_col: str) -> DataFrame:
