@@ -5,15 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are shipped to every task; larger ones are
-# joined by shuffle (AQE may still switch to a broadcast at run time).
-BROADCAST_MAX_ROWS = 200_000
+# Sides whose planned size is at most this many bytes are shipped to every task;
+# larger ones are joined by shuffle (AQE may still switch to a broadcast at run time
+# once it has measured the shuffled side).
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only when the side is proven small by counting it."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def planned_size_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, without running it.
+
+    For file scans it derives from file sizes and only grows through filters,
+    projections, joins and aggregates, so it bounds the real size from above.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast hint only when the side's planned size is within ``max_bytes``."""
+    try:
+        size = planned_size_bytes(df)
+    except Exception:
+        return df
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def effective_join(facts: DataFrame, versions: DataFrame, fact_key: str, version_key: str,

@@ -75,9 +75,10 @@ def test_merge_equals_full_recompute_with_stop_and_restart(spark, sf_dir):
     assert partial.count() == pos.existing_order_ids(spark, sf_dir).count()
     final = om.incremental_order_facts_merge(spark, sf_dir, bounds, run_id=run)
     assert_same_rows(final, om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, sf_dir)
-    # Re-running a committed batch changes nothing.
-    om.apply_batch(spark, sf_dir, om.job_folder(spark, "incremental_order_facts_merge", run),
-                   3, bounds[2], bounds[3])
+    # Re-running batches already applied changes nothing.
+    root = om.job_folder(spark, "incremental_order_facts_merge", run)
+    om.apply_batch(spark, sf_dir, root, 3, bounds[2], bounds[3])
+    om.apply_batch(spark, sf_dir, root, 6, bounds[5], bounds[6])
     again = om.incremental_order_facts_merge(spark, sf_dir, bounds, run_id=run)
     assert_same_rows(again, om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, sf_dir)
 
