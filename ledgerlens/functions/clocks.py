@@ -19,18 +19,30 @@ def as_column(value) -> Column:
     return F.lit(value)
 
 
+# All helpers below work on zone-less values only, so results never depend on the
+# session time zone.
+
 def month_start(ts: Column) -> Column:
     """First instant of the month, kept zone-less."""
-    return F.date_trunc("month", ts).cast("timestamp_ntz")
+    return F.trunc(F.to_date(ts), "month").cast("timestamp_ntz")
 
 
 def hour_start(ts: Column) -> Column:
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def month_of_date(d) -> Column:
     """First instant of the month containing a date parameter, zone-less."""
-    return F.date_trunc("month", as_column(d).cast("timestamp_ntz")).cast("timestamp_ntz")
+    return F.trunc(as_column(d).cast("date"), "month").cast("timestamp_ntz")
+
+
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Exact microseconds from ``start`` to ``end`` (zone-less wall clock)."""
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def utc_to_local(ts: Column, tz: Column) -> Column:
@@ -44,7 +56,8 @@ def utc_to_fixed_minus_6(ts: Column) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds (floor) of a zone-less timestamp."""
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000)).cast("bigint")
+    micros = micros_between(F.expr(EPOCH_NTZ), ts)
+    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
 
 
 def second_boundaries(start: Column, end: Column) -> Column:

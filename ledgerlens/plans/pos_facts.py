@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import classify, codes
-from ledgerlens.functions.clocks import as_column, daypart, month_of_date, utc_to_fixed_minus_6
+from ledgerlens.functions.clocks import (as_column, daypart, month_of_date, month_start,
+                                         utc_to_fixed_minus_6)
 from ledgerlens.functions.money import cents_to_money
 from ledgerlens.operators.dedup import drop_copies
 from ledgerlens.operators.dimensions import effective_join, first_by_order, resolve_versions
@@ -276,7 +277,7 @@ def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = Non
         F.col("order_channel"), F.col("is_refunded"), F.col("gross_total"),
         F.col("line_item_total")).cast("int"))
     j = running_count(j, "user_account", ["_ot", "line_item_id"], F.col("reorder_id").isNull(),
-                      "repeat_order", F.date_trunc(chunk_unit, F.col("_ot")))
+                      "repeat_order", pos.chunk_of(F.col("_ot"), chunk_unit))
     return j.select(*LINE_FACT_COLUMNS)
 
 
@@ -402,8 +403,7 @@ def _refunds_this_month(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
     })
     d = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     month = month_of_date(d - dt.timedelta(days=1))
-    return r.where(F.date_trunc("month", F.col("refund_updated_at_local")).cast("timestamp_ntz")
-                   == month)
+    return r.where(month_start(F.col("refund_updated_at_local")) == month)
 
 
 def refund_listing_core(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

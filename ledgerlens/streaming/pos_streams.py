@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import codes
+from ledgerlens.functions.clocks import EPOCH_NTZ, micros_between
 from ledgerlens.functions.money import cents_to_money
 from ledgerlens.session import job_folder
 from ledgerlens.sources.schemas import SCHEMAS
@@ -73,14 +74,17 @@ def item_hourly_stream(lines: DataFrame, lateness: str = LINE_LATENESS) -> DataF
     watermark removes them with bounded state; hour windows stay open for lines up
     to ``lateness`` behind the newest event time.
     """
-    # Event time must be a zone-aware timestamp; the session clock is UTC.
-    w = (lines.withColumn("_et", F.col("created_at").cast("timestamp"))
+    # Event time must be a zone-aware timestamp: take the zone-less clock's epoch
+    # microseconds as UTC, so hour windows align whatever the session zone is.
+    et = F.timestamp_micros(micros_between(F.expr(EPOCH_NTZ), F.col("created_at")))
+    w = (lines.withColumn("_et", et)
          .withWatermark("_et", lateness).dropDuplicates(["id", "_et"]))
     agg = w.groupBy("item_id", F.window("_et", "1 hour").alias("_w")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("line_item_total"), F.lit(0)).alias("line_item_total_cents"),
         F.count_if(codes.is_true_loose(F.col("is_comped"))).alias("comped_lines"))
-    return agg.select("item_id", F.col("_w.start").cast("timestamp_ntz").alias("hour"),
+    hour = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_w.start")), F.expr(EPOCH_NTZ))
+    return agg.select("item_id", hour.alias("hour"),
                       "lines", "line_item_total_cents", "comped_lines")
 
 
