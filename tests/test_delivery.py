@@ -61,3 +61,18 @@ def test_approx_quantiles_rank_bound(spark, sf_dir):
         target = math.ceil(r["p"] * n)
         ranks = [i + 1 for i, x in enumerate(vals) if x == r["value"]]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_ingest_from_csv_export(spark, sf_dir):
+    """The export may arrive as header CSV; the typed table is the same."""
+    import tempfile
+    folder = tempfile.mkdtemp(prefix="ledgerlens-csv-")
+    src = spark.read.parquet(f"{sf_dir}/food_orders.parquet")
+    (src.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{folder}/export"))
+    typed = d.food_orders_ingest(spark, sf_dir, source_format="csv",
+                                 source_path=f"{folder}/export", out_dir=f"{folder}/out")
+    assert typed.count() == src.count()
+    assert typed.exceptAll(d.typed_orders(src)).count() == 0
+    report = spark.read.parquet(f"{folder}/out/report")
+    assert report.count() == len(src.columns)
