@@ -88,3 +88,19 @@ def resolve_versions(versions: DataFrame, key: str, pick: str = "version_id",
         F.min_by(packed, F.col(f"v.{pick}")).alias("_row"))
     return best.select(key, *[F.col("_row")[c].alias(c) for c in cols],
                        F.col("_t").alias(effective), F.col("_next").alias(expiration))
+
+
+# Per-group result tables (one row per group) up to this many rows are broadcast.
+FEW_ROWS = 100_000
+
+
+def broadcast_if_few(df: DataFrame, max_rows: int = FEW_ROWS) -> DataFrame:
+    """Cache a small per-group table, count it, and broadcast it when it is few rows.
+
+    Joining raw rows to per-group statistics by shuffle would send every row of a hot
+    group to one task; a broadcast keeps the raw side where it is. Beyond
+    ``max_rows`` groups the shuffle join is kept (and no group can then be large
+    relative to the table).
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.dimensions import bounded_broadcast
+from ledgerlens.operators.dimensions import broadcast_if_few
 from ledgerlens.operators.keys import join_null_safe
 from ledgerlens.operators.quantiles import exact_quantiles, quantile_columns
 
@@ -70,7 +70,7 @@ def box_stats(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame
     fences = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     fence_cols = fences.select(*g, "_lo", "_hi")
-    tagged = join_null_safe(data, bounded_broadcast(fence_cols) if g else fence_cols, g, "inner")
+    tagged = join_null_safe(data, broadcast_if_few(fence_cols), g, "inner")
     agg = tagged.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"),
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
@@ -111,7 +111,7 @@ def fd_histogram(df: DataFrame, value_col: str) -> DataFrame:
 
 
 def _histogram(data: DataFrame, stats: DataFrame, g: list[str], bins_col) -> DataFrame:
-    stats = stats.withColumn("_bins", bins_col.cast("int"))
+    stats = broadcast_if_few(stats.withColumn("_bins", bins_col.cast("int")))
     idx = F.when(F.col("width") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("_mn")) / F.col("width")),
                 F.col("_bins") - 1)).cast("int")

@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.dimensions import broadcast_if_few
 from ledgerlens.operators.keys import join_null_safe
 
 DEFAULT_BUCKETS = 1 << 16
@@ -46,6 +47,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     bucket = F.when(span == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("_mn")) / span * F.lit(buckets)),
                 F.lit(buckets - 1))).cast("int")
+    stats = broadcast_if_few(stats)
     tagged = join_null_safe(data, stats, g, "inner").withColumn("_b", bucket)
 
     per_bucket = tagged.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
@@ -71,7 +73,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
                      "inner").select(*[F.col(f"t.{c}").alias(c) for c in g], "t.p", "t._n",
                                      "t._pos", "t._r", "b._b", "b._before")
 
-    wanted_buckets = located.select(*g, "_b").dropDuplicates()
+    wanted_buckets = broadcast_if_few(located.select(*g, "_b").dropDuplicates())
     in_wanted = join_null_safe(tagged, wanted_buckets, [*g, "_b"], "left_semi")
     per_value = in_wanted.groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
     w_v = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
