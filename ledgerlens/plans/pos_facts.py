@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import classify, codes
@@ -50,14 +50,15 @@ def _ceil_cents(rate: str, cents):
     return F.ceil(F.lit(rate).cast("decimal(8,4)") * cents.cast("decimal(20,0)")).cast("bigint")
 
 
-def order_line_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_line_rollup(spark: SparkSession, base_dir: str,
+                      order_ids: DataFrame | None = None) -> DataFrame:
     """Per order: item counts and the line money the order facts need, in cents.
 
     Net sales depend on the order's channel, so both variants (delivery: gross;
     otherwise: zero for refunded lines, else the line total) are summed here and the
     order picks one after the join.
     """
-    lt = pos.line_totals(spark, base_dir, how="left", resolved=True)
+    lt = pos.line_totals(spark, base_dir, how="left", resolved=True, order_ids=order_ids)
     t = F.col("item_type")
     food, drink = t.isin("entree", "side"), t == F.lit("drink")
     gross = F.coalesce(F.col("gross_total"), F.lit(0))
@@ -89,9 +90,12 @@ def order_line_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promo_per_order(spark: SparkSession, base_dir: str,
-                    employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
+                    employee_code: str = pos.EMPLOYEE_CODE,
+                    order_ids: DataFrame | None = None) -> DataFrame:
     """One authorization per (order, user): the largest redemption, then the least id."""
     p = pos.promo_labels(spark, base_dir, employee_code).where(F.col("user_id").isNotNull())
+    if order_ids is not None:
+        p = p.join(order_ids.select("order_id"), "order_id", "left_semi")
     p = p.withColumn("_delivery", classify.is_delivery_promo(
         F.col("promo_category"), F.col("redemption_code"), employee_code))
     return first_by_order(p, ["order_id", "user_id"],
@@ -108,12 +112,26 @@ def card_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_facts(spark: SparkSession, base_dir: str, floor_date=DEFAULT_FLOOR_DATE,
-                employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
-    """One row per delivered order (local delivery date on or after ``floor_date``)."""
+                employee_code: str = pos.EMPLOYEE_CODE, where: Column | None = None,
+                scope: DataFrame | None = None) -> DataFrame:
+    """One row per delivered order (local delivery date on or after ``floor_date``).
+
+    ``where`` (a condition on the order columns, such as a delivery-date window) and
+    ``scope`` (a frame of wanted ``order_id`` values) restrict the orders before the
+    per-order line, refund, reorder and promo rollups are joined; those inputs are
+    then semi-joined to the kept ids, so a report over a short window aggregates
+    only that window's rows instead of the whole history.
+    """
     o = pos.orders_with_store(spark, base_dir)
     if floor_date is not None:
         o = o.where(F.to_date("delivered_at_local") >= as_column(floor_date))
+    if where is not None:
+        o = o.where(where)
+    if scope is not None:
+        o = o.join(scope.select(F.col("order_id").alias("id")), "id", "left_semi")
     o = o.withColumns(pos.fulfillment_columns())
+    kept = (o.select(F.col("id").alias("order_id"))
+            if where is not None or scope is not None else None)
 
     # Saved card by user: guests (null user) skip the join so they never pile into
     # the shuffle partition of the null key.
@@ -122,12 +140,16 @@ def order_facts(spark: SparkSession, base_dir: str, floor_date=DEFAULT_FLOOR_DAT
     o = with_user.unionByName(o.where(F.col("user_id").isNull()).withColumn(
         "payment_type", F.lit(None).cast("string")))
 
-    lines = order_line_rollup(spark, base_dir).withColumnRenamed("order_id", "id")
-    refunds = pos.refund_rollup(spark, base_dir).withColumnRenamed("order_id", "id")
-    promo = promo_per_order(spark, base_dir, employee_code).select(
+    lines = order_line_rollup(spark, base_dir, kept).withColumnRenamed("order_id", "id")
+    refunds = pos.refund_rollup(spark, base_dir, kept).withColumnRenamed("order_id", "id")
+    promo = promo_per_order(spark, base_dir, employee_code, kept).select(
         F.col("order_id").alias("id"), F.col("user_id").alias("_puid"), "redemption_amount",
         "promo_code", "promo_label", "is_employee", "is_test_order", "_delivery")
-    reorders = pos.reorder_rollup(pos.lines(spark, base_dir)).withColumnRenamed("order_id", "id")
+    repeats = pos.lines(spark, base_dir)
+    if kept is not None:
+        repeats = repeats.join(kept.select(F.col("order_id").alias("reorder_id")), "reorder_id",
+                               "left_semi")
+    reorders = pos.reorder_rollup(repeats).withColumnRenamed("order_id", "id")
 
     j = o.join(lines, "id", "left").join(refunds, "id", "left").join(reorders, "id", "left")
     j = j.join(promo, (j["id"] == promo["id"]) & (j["user_id"] == promo["_puid"]), "left") \
@@ -252,11 +274,16 @@ LINE_FACT_COLUMNS = [
 
 
 def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = None,
-               chunk_unit: str = "day") -> DataFrame:
+               chunk_unit: str = "day", restrict_lines: bool = False) -> DataFrame:
     """One row per line of the orders in the order facts, with item category, net sales,
-    survey answers and the account's running count of non-reorder lines."""
+    survey answers and the account's running count of non-reorder lines.
+
+    With ``restrict_lines`` (for facts of a short window) only the facts' orders' lines
+    are read on into the menu-version lookup.
+    """
     facts = facts if facts is not None else order_facts(spark, base_dir)
-    lv = pos.line_versions(spark, base_dir, how="left", resolved=True)
+    lv = pos.line_versions(spark, base_dir, how="left", resolved=True,
+                           order_ids=facts.select("order_id") if restrict_lines else None)
     lv = lv.select(F.col("id").alias("line_item_id"), "order_id", "item_id",
                    F.col("name").alias("item_name"), "item_type", "item_subtype",
                    classify.item_category(F.col("item_type"), F.col("item_subtype"),
@@ -344,10 +371,12 @@ def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_
     """Daily per-store consumption of items and modifiers over the month before
     ``as_of``: sold, marketing comp, make-good comp, test, employee meal and waste
     counts, and the checksum of what none or several buckets claim."""
-    facts = order_facts(spark, base_dir, floor_date).where(
+    since = _minus(as_of, months=1)
+    facts = order_facts(spark, base_dir, floor_date,
+                        where=F.to_date("delivered_at_local") >= since).where(
         (F.col("order_status") == "delivered to customer")
-        & (F.col("delivered_date") >= _minus(as_of, months=1)))
-    lf = line_facts(spark, base_dir, facts).select(
+        & (F.col("delivered_date") >= since))
+    lf = line_facts(spark, base_dir, facts, restrict_lines=True).select(
         "order_id", "line_item_id", "item_id", "item_name", "item_category", "reorder_id",
         F.col("is_comped").alias("line_is_comped"))
     v = facts.select("order_id", "served_at_local", "created_at_local", "store_id",
@@ -378,8 +407,10 @@ def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_
 def trailing_order_listing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                            days: int = 30, floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
     """Orders delivered in the ``days`` before ``as_of``, newest first."""
-    f = order_facts(spark, base_dir, floor_date).where(
-        F.col("delivered_date") >= _minus(as_of, days=days))
+    since = _minus(as_of, days=days)
+    f = order_facts(spark, base_dir, floor_date,
+                    where=F.to_date("delivered_at_local") >= since).where(
+        F.col("delivered_date") >= since)
     f = f.withColumn("order_type", F.when(F.col("order_channel") == "delivery", "delivery")
                      .otherwise("dine-in"))
     cols = ["delivered_date", "order_id", "store_id", "store_address", "store_locality",
@@ -448,7 +479,7 @@ def monthly_refund_listing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     """Refunds updated in the month containing the day before ``as_of`` (fixed UTC-6
     clock), joined to their order's facts; orders created before ``floor_date`` drop."""
     r = _refunds_this_month(spark, base_dir, as_of)
-    f = order_facts(spark, base_dir, floor_date=None).where(
+    f = order_facts(spark, base_dir, floor_date=None, scope=r.select("order_id")).where(
         F.to_date("created_at_local") >= as_column(floor_date))
     j = r.join(f, "order_id", "inner")
     return j.select(

@@ -1,5 +1,7 @@
 """Wide order and line facts: grain, reconciliation and report invariants."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import pos, pos_facts as pf
@@ -52,3 +54,29 @@ def test_trailing_listing_window_and_order(spark, sf_dir):
     assert all(str(r[0]) >= "2024-12-02" for r in rows)
     times = [r[1] for r in rows]
     assert times == sorted(times, reverse=True)
+
+
+def _same_frames(a, b):
+    assert sorted(a.columns) == sorted(b.columns)
+    b = b.select(*a.columns)
+    left, right = Counter(map(tuple, a.collect())), Counter(map(tuple, b.collect()))
+    assert left == right and sum(left.values()) > 0
+
+
+def test_restricted_facts_equal_filtered_full_facts(spark, sf_dir, odd_dir):
+    """Restricting the orders up front (window or id scope) gives exactly the rows of
+    the full build filtered afterwards, repeated input rows included."""
+    since = F.lit("2024-11-01").cast("date")
+    for base in (sf_dir, odd_dir):
+        full = pf.order_facts(spark, base)
+        windowed = pf.order_facts(spark, base, where=F.to_date("delivered_at_local") >= since)
+        _same_frames(windowed, full.where(F.col("delivered_date") >= since))
+
+        refunded = pos.refund_rollup(spark, base).select("order_id")
+        scoped = pf.order_facts(spark, base, floor_date=None, scope=refunded)
+        _same_frames(scoped, pf.order_facts(spark, base, floor_date=None)
+                     .join(refunded, "order_id", "left_semi"))
+
+        lines_all = pf.line_facts(spark, base, windowed)
+        lines_cut = pf.line_facts(spark, base, windowed, restrict_lines=True)
+        _same_frames(lines_cut, lines_all)
