@@ -4,31 +4,43 @@ For a group of n non-null values sorted ascending, the p-quantile sits at positi
 ``p * (n - 1)`` (zero-based); between order statistics it is interpolated linearly
 (the rule of pandas ``describe`` and numpy's default).
 
-Plan (three aggregate passes, each bounded):
+Plan: every wanted rank starts with the search range [min, max] of its group.
 
 1. per group: n, min, max;
-2. per group and equal-width bucket of the value range: row counts, and their
-   running sum over buckets (at most ``buckets`` rows per group);
-3. for the few buckets that hold a wanted rank only: counts per distinct value and
-   their running sum, from which the exact order statistic is read.
-
-No task ever holds all values of a group, so a group holding a third of all rows
-costs the same as any other.
+2. refine (repeated while needed): split each open range into ``buckets``
+   equal-width buckets, count rows and take the min and max per bucket, and keep
+   the bucket whose running count covers the rank (at most ``buckets`` rows per
+   range are ordered). A bucket holding a single value answers the rank; a bucket
+   of at most ``final_rows`` rows goes to step 3; a larger one (a crowded part of
+   the range, such as all values but one extreme outlier) is refined again;
+3. for those small buckets only: counts per distinct value and their running sum,
+   from which the exact order statistic is read.
+
+No task ever holds all values of a group, so a group holding a third of all rows,
+or a range where almost every value lands in one bucket, costs the same as any
+other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dimensions import broadcast_if_few
-from ledgerlens.operators.keys import join_null_safe
+from ledgerlens.session import checkpoint_root
 
 DEFAULT_BUCKETS = 1 << 16
+FINAL_ROWS = 1 << 20
+MAX_REFINEMENTS = 8
+
+
+def _on(left: str, right: str, cols: list[str]) -> list[Column]:
+    return [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols]
 
 
 def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
-                    probs: list[float], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    probs: list[float], buckets: int = DEFAULT_BUCKETS,
+                    final_rows: int = FINAL_ROWS) -> DataFrame:
     """Rows (group..., p, n, value) with the exact interpolated p-quantile per group.
 
     Null values are ignored; groups without values give no rows.
@@ -41,52 +53,79 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     v = F.col(value_col).cast("double")
     data = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull())
 
-    stats = data.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_mn"),
-                                 F.max("_v").alias("_mx"))
-    span = F.col("_mx") - F.col("_mn")
-    bucket = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("_v") - F.col("_mn")) / span * F.lit(buckets)),
-                F.lit(buckets - 1))).cast("int")
-    stats = broadcast_if_few(stats)
-    tagged = join_null_safe(data, stats, g, "inner").withColumn("_b", bucket)
-
-    per_bucket = tagged.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w_b = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    per_bucket = per_bucket.withColumn("_cum", F.sum("_c").over(w_b)) \
-        .withColumn("_before", F.col("_cum") - F.col("_c"))
-
-    # Wanted ranks: floor and ceil of p*(n-1) for every p.
-    targets = stats.select(
-        *g, "_n",
-        F.explode(F.array(*[F.struct(F.lit(float(p)).alias("p"))
-                            for p in probs])).alias("_t"))
-    targets = targets.select(*g, "_n", F.col("_t.p").alias("p"))
+    stats = data.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
+                                 F.max("_v").alias("_hi"))
+    # Wanted ranks: floor and ceil of p*(n-1) for every p; each starts on [min, max].
     pos = F.col("p") * (F.col("_n") - 1)
-    targets = targets.withColumn("_pos", pos) \
+    targets = stats.select(*g, "_n", "_lo", "_hi", F.explode(F.array(
+        *[F.lit(float(p)) for p in probs])).alias("p")).withColumn("_pos", pos) \
         .withColumn("_r", F.explode(F.array(F.floor(pos), F.ceil(pos)).cast("array<bigint>"))) \
-        .dropDuplicates([*g, "p", "_r"])
-
-    t = targets.alias("t")
-    pb = per_bucket.alias("b")
-    located = t.join(pb, [F.col(f"t.{c}").eqNullSafe(F.col(f"b.{c}")) for c in g]
-                     + [F.col("b._before") <= F.col("t._r"), F.col("t._r") < F.col("b._cum")],
-                     "inner").select(*[F.col(f"t.{c}").alias(c) for c in g], "t.p", "t._n",
-                                     "t._pos", "t._r", "b._b", "b._before")
-
-    wanted_buckets = broadcast_if_few(located.select(*g, "_b").dropDuplicates())
-    in_wanted = join_null_safe(tagged, wanted_buckets, [*g, "_b"], "left_semi")
-    per_value = in_wanted.groupBy(*g, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    w_v = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        .dropDuplicates([*g, "p", "_r"]).withColumn("_before", F.lit(0).cast("bigint"))
+    keep = [*g, "p", "_n", "_pos", "_r"]
+
+    answered: list[DataFrame] = []
+    small: list[DataFrame] = []
+    open_ranks = broadcast_if_few(targets)
+    for _ in range(MAX_REFINEMENTS):
+        ranges = broadcast_if_few(open_ranks.select(*g, "_lo", "_hi").dropDuplicates())
+        d, r = data.alias("d"), ranges.alias("r")
+        inside = d.join(r, _on("d", "r", g) + [F.col("d._v") >= F.col("r._lo"),
+                                               F.col("d._v") <= F.col("r._hi")], "inner") \
+            .select(*[F.col(f"r.{c}").alias(c) for c in g], "r._lo", "r._hi", "d._v")
+        span = F.col("_hi") - F.col("_lo")
+        bucket = F.when(span == 0, F.lit(0)).otherwise(
+            F.least(F.floor((F.col("_v") - F.col("_lo")) / span * F.lit(buckets)),
+                    F.lit(buckets - 1))).cast("int")
+        per_bucket = inside.withColumn("_b", bucket).groupBy(*g, "_lo", "_hi", "_b").agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmn"),
+            F.max("_v").alias("_bmx"))
+        w = Window.partitionBy(*g, "_lo", "_hi").orderBy("_b") \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        per_bucket = per_bucket.withColumn("_cum", F.sum("_c").over(w))
+        t, b = open_ranks.alias("t"), per_bucket.alias("b")
+        located = t.join(b, _on("t", "b", [*g, "_lo", "_hi"]) + [
+            F.col("t._before") + F.col("b._cum") - F.col("b._c") <= F.col("t._r"),
+            F.col("t._r") < F.col("t._before") + F.col("b._cum")], "inner").select(
+            *[F.col(f"t.{c}").alias(c) for c in keep],
+            F.col("b._bmn").alias("_lo"), F.col("b._bmx").alias("_hi"),
+            (F.col("t._before") + F.col("b._cum") - F.col("b._c")).alias("_before"),
+            F.col("b._c").alias("_c"))
+        located = broadcast_if_few(located)
+        answered.append(located.where(F.col("_lo") == F.col("_hi"))
+                        .select(*keep, F.col("_lo").alias("_val")))
+        pending = located.where(F.col("_lo") != F.col("_hi"))
+        small.append(pending.where(F.col("_c") <= final_rows).drop("_c"))
+        open_ranks = pending.where(F.col("_c") > final_rows).drop("_c")
+        if open_ranks.isEmpty():
+            break
+        # Another pass: cut the lineage so the plan does not grow with each pass.
+        checkpoint_root(df.sparkSession)
+        open_ranks = broadcast_if_few(open_ranks.checkpoint(eager=True))
+    else:
+        small.append(open_ranks)
+
+    # Exact order statistic inside each remaining small range.
+    last = small[0]
+    for extra in small[1:]:
+        last = last.unionByName(extra)
+    last = broadcast_if_few(last)
+    ranges = broadcast_if_few(last.select(*g, "_lo", "_hi", "_before").dropDuplicates())
+    d, r = data.alias("d"), ranges.alias("r")
+    inside = d.join(r, _on("d", "r", g) + [F.col("d._v") >= F.col("r._lo"),
+                                           F.col("d._v") <= F.col("r._hi")], "inner") \
+        .select(*[F.col(f"r.{c}").alias(c) for c in g], "r._lo", "r._hi", "r._before", "d._v")
+    per_value = inside.groupBy(*g, "_lo", "_hi", "_before", "_v").agg(
+        F.count(F.lit(1)).alias("_vc"))
+    w_v = Window.partitionBy(*g, "_lo", "_hi").orderBy("_v") \
+        .rowsBetween(Window.unboundedPreceding, 0)
     per_value = per_value.withColumn("_vcum", F.sum("_vc").over(w_v))
-
-    lo = located.alias("l")
-    pv = per_value.alias("v")
-    picked = lo.join(pv, [F.col(f"l.{c}").eqNullSafe(F.col(f"v.{c}")) for c in g]
-                     + [F.col("l._b") == F.col("v._b"),
-                        F.col("l._before") + F.col("v._vcum") - F.col("v._vc") <= F.col("l._r"),
-                        F.col("l._r") < F.col("l._before") + F.col("v._vcum")],
-                     "inner").select(*[F.col(f"l.{c}").alias(c) for c in g], "l.p", "l._n",
-                                     "l._pos", "l._r", F.col("v._v").alias("_val"))
+    lo, pv = last.alias("l"), per_value.alias("v")
+    picked = lo.join(pv, _on("l", "v", [*g, "_lo", "_hi"]) + [
+        F.col("l._before") + F.col("v._vcum") - F.col("v._vc") <= F.col("l._r"),
+        F.col("l._r") < F.col("l._before") + F.col("v._vcum")], "inner").select(
+        *[F.col(f"l.{c}").alias(c) for c in keep], F.col("v._v").alias("_val"))
+    for part in answered:
+        picked = picked.unionByName(part)
 
     lo_rank = F.floor(F.col("_pos")).cast("bigint")
     hi_rank = F.ceil(F.col("_pos")).cast("bigint")
