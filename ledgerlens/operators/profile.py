@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.dimensions import broadcast_if_few
 from ledgerlens.operators.keys import join_null_safe
 from ledgerlens.operators.quantiles import exact_quantiles, quantile_columns
+from ledgerlens.operators.ranking import row_number_within
 
 
 def long_values(df: DataFrame, columns: list[str], name_col: str = "column_name",
@@ -42,8 +43,8 @@ def value_counts(df: DataFrame, columns: list[str], with_rank: bool = False) ->
     out = counts.join(F.broadcast(totals), "column_name")  # one row per listed column
     out = out.withColumn("share", F.col("n") / F.col("_total")).drop("_total")
     if with_rank:
-        w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc_nulls_last("value"))
-        out = out.withColumn("rank", F.row_number().over(w))
+        out = row_number_within(out, "column_name", [F.desc("n"), F.asc_nulls_last("value")],
+                                "rank")
     return out
 
 
