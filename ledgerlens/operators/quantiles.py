@@ -90,7 +90,10 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
             F.col("b._bmn").alias("_lo"), F.col("b._bmx").alias("_hi"),
             (F.col("t._before") + F.col("b._cum") - F.col("b._c")).alias("_before"),
             F.col("b._c").alias("_c"))
-        located = broadcast_if_few(located)
+        # One row per open rank: store it once so the answered, small and still-open
+        # parts below (and later passes) read it instead of re-running this pass's scan.
+        checkpoint_root(df.sparkSession)
+        located = broadcast_if_few(located.checkpoint(eager=True))
         answered.append(located.where(F.col("_lo") == F.col("_hi"))
                         .select(*keep, F.col("_lo").alias("_val")))
         pending = located.where(F.col("_lo") != F.col("_hi"))
@@ -98,9 +101,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
         open_ranks = pending.where(F.col("_c") > final_rows).drop("_c")
         if open_ranks.isEmpty():
             break
-        # Another pass: cut the lineage so the plan does not grow with each pass.
-        checkpoint_root(df.sparkSession)
-        open_ranks = broadcast_if_few(open_ranks.checkpoint(eager=True))
+        open_ranks = broadcast_if_few(open_ranks)
     else:
         small.append(open_ranks)
 

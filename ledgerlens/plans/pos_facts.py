@@ -22,7 +22,7 @@ from ledgerlens.operators.dedup import drop_copies
 from ledgerlens.operators.dimensions import effective_join, first_by_order, resolve_versions
 from ledgerlens.operators.running import running_count
 from ledgerlens.plans import pos
-from ledgerlens.session import job_folder
+from ledgerlens.session import checkpoint_root, job_folder
 from ledgerlens.sources.tables import load_table
 
 DEFAULT_AS_OF = "2025-01-01"
@@ -376,6 +376,11 @@ def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_
                         where=F.to_date("delivered_at_local") >= since).where(
         (F.col("order_status") == "delivered to customer")
         & (F.col("delivered_date") >= since))
+    # The window's facts feed the order columns, the line restriction and both the item
+    # and modifier branches; writing them once to the shared checkpoint folder keeps
+    # the order, dimension and rollup scans from being repeated in every branch.
+    checkpoint_root(spark)
+    facts = facts.checkpoint(eager=True)
     lf = line_facts(spark, base_dir, facts, restrict_lines=True).select(
         "order_id", "line_item_id", "item_id", "item_name", "item_category", "reorder_id",
         F.col("is_comped").alias("line_is_comped"))
