@@ -42,7 +42,7 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def keys_of(items: np.ndarray, frequent: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """The keys under which a set is listed, rare shingles first.
+    """The keys under which a set is listed, those of the sorted ``frequent`` shingles last.
 
     Large sets, and small ones that a large one may resemble, are listed under the
     elements of their prefix. Small sets are listed under all two-element subsets of a prefix
@@ -50,7 +50,8 @@ def keys_of(items: np.ndarray, frequent: np.ndarray, percent: int, boundary: int
     """
     if not len(items):
         return items
-    ordered = items[np.argsort(np.isin(items, frequent), kind="stable")] if len(frequent) else items
+    late = frequent[np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)] == items if len(frequent) else items < items
+    ordered = np.concatenate((items[~late], items[late]))
     p = prefix_length(len(items), percent)
     keys = []
     if 100 * len(items) >= percent * boundary:
@@ -130,7 +131,7 @@ def link_near_copies(docs: DataFrame, percent: int = 75, sample: int = 8, most_f
     only = pa.schema([("item", pa.int64())])
     sampled = texts.where(F.pmod("text_key", F.lit(sample)) == 0).dropDuplicates(["text_key"])
     counts = stored(_rows(sampled, "item long", lambda k, s: (s,), only).groupBy("item").count().where("count > 2"), "shingle-counts")
-    frequent = np.array([r.item for r in counts.orderBy(F.desc("count"), "item").limit(most_frequent).collect()], np.int64)
+    frequent = np.sort(np.array([r.item for r in counts.orderBy(F.desc("count"), "item").limit(most_frequent).collect()], np.int64))
     shared = spark.sparkContext.broadcast(frequent)
     sizes = {r.n_shingles: r["count"] for r in known.where("n_shingles between 1 and 100").groupBy("n_shingles").count().collect()}
     boundary = cost_boundary(sizes, 1.0, percent)
