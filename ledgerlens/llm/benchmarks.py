@@ -19,12 +19,12 @@ UNITS = ("km", "cm", "mm", "m", "miles?", "feet", "ft", "inch(?:es)?", "kg", "g"
 def marked_words(text: Column) -> Column:
     """Lower-case words without punctuation; numbers, units behind them and names marked.
 
-    A name is a capitalised word that doesn't begin a sentence or a line.
+    A name is a word with a capital and a small letter that doesn't begin a sentence or a line.
     """
     numbers = F.regexp_replace(text, r"(?<![\p{L}\p{N}])\d+(?:[.,]\d+)*", f"{NUMBER}$0")
     units = F.regexp_replace(numbers, rf"(?i)({NUMBER}[\d.,]+)\s?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}$2")
     text = F.when(text.rlike(r"\d"), units).otherwise(text)
-    text = F.regexp_replace(text, r"(?<=[^.!?\s][ \t])(?=\p{Lu})", NAME)
+    text = F.regexp_replace(text, r"(?<=[^.!?\s][ \t])(?=\p{Lu}\p{Ll})", NAME)
     return F.split(F.trim(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+(?=\s|$)|(?<=\s)[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+|\s+", " ")), " +")
 
 
@@ -87,10 +87,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> Dat
 
 def drop_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """``docs`` without the rows that hold an item of ``benchmark``."""
-    key = F.xxhash64("text")
-    texts = docs.where("text is not null").select(key.alias("key"), "text")
-    leaks = stored(leaked_texts(texts, benchmark, **limits).select(F.col("key").alias("_leaked")).distinct(), "leaks")
-    return docs.join(leaks, F.col("text").isNotNull() & (key == F.col("_leaked")), "left_anti")
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
+    leaks = stored(leaked_texts(texts, benchmark, **limits).select("key").distinct(), "leaks")
+    rows = docs.select(F.struct("*").alias("row"), F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("key"))
+    return rows.join(leaks, "key", "left_anti").select("row.*")
 
 
 def document_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

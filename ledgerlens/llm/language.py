@@ -6,8 +6,9 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import table_path
@@ -142,6 +143,22 @@ def train_language_model(labelled: DataFrame, per_language: int = 700) -> Langua
     return LanguageModel(languages, weights, idf, fit_temperature(logits, np.array([x[2] for x in aside], int)))
 
 
+def is_held_out() -> Column:
+    """Whether a row takes no part in training: by a hash of its id; true for a null id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
+def language_of(docs: DataFrame) -> Column:
+    """``lang_pred`` and ``score`` of ``text``, by a model of the rows of ``docs`` that aren't held out."""
+    shared = docs.sparkSession.sparkContext.broadcast(train_language_model(docs.where(~is_held_out())))
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+
+    return predict("text")
+
+
 def identify_languages(docs: DataFrame) -> DataFrame:
     """Predict the language of every ``text``; return ``doc_id``, ``held_out``, ``lang_pred``, ``score``.
 
@@ -150,21 +167,17 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     ``und`` with score 0; so is every text if no row is labelled. Repeated rows get a row each,
     and other columns are ignored. Of equally likely languages the first by name is taken.
     """
-    docs = docs.select("doc_id", "text", "lang", F.coalesce(
-        F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True)).alias("held_out"))
-    model = train_language_model(docs.where("not held_out"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    found = docs.select("doc_id", is_held_out().alias("held_out"), language_of(docs).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
 
-    def predict(batches):
-        for batch in batches:
-            found = [shared.value.predict(t.as_py()) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array([x[0] for x in found], pa.string()),
-                 pa.array([x[1] for x in found], pa.float64())], ["doc_id", "held_out", "lang_pred", "score"])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "held_out").mapInArrow(
-        predict, f"doc_id {id_type}, held_out boolean, lang_pred string, score double")
+def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` in a language that the model knows and recognises with ``least_score``.
+
+    Null texts and texts without a letter go. Rows are judged one by one, repeated ones alike.
+    """
+    found = language_of(docs)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least_score))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,17 +60,15 @@ def drop_site_lines(docs: DataFrame, host: str = "source", ratio: float = 0.05,
     lines always stay. A null text stays null with no lines, an empty one has one line.
     Repeated rows are treated alike. Hosts with fewer than ``min_pages`` pages keep all.
     """
-    frequent = frequent_lines(docs, host, ratio, min_pages).withColumnRenamed("host", "_host")
-    kept = [F.col(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    lines = F.split(F.col("text"), "\n", -1)
+    frequent = frequent_lines(docs, host, ratio, min_pages)
+    row = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host), F.lit("")).alias("host"))
+    lines = F.split("row.text", "\n", -1)
     rest = F.when(F.col("frequent").isNull(), lines).otherwise(
         F.filter(lines, lambda x: ~F.array_contains(F.col("frequent"), line_key(x))))
-    joined = docs.join(frequent, F.coalesce(F.col(host), F.lit("")) == F.col("_host"), "left")
-    parts = joined.select(*kept, F.when(F.col("text").isNotNull(), lines).alias("_lines"),
-                          F.when(F.col("text").isNotNull(), rest).alias("_rest"))
-    return parts.select(*[c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
-                        F.array_join("_rest", "\n").alias("text"), _length("_lines").alias("n_lines"),
-                        (_length("_lines") - _length("_rest")).alias("n_dropped"))
+    parts = row.join(frequent, "host", "left").select("row", lines.alias("lines"), rest.alias("rest"))
+    return parts.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
+                        F.array_join("rest", "\n").alias("text"), _length("lines").alias("n_lines"),
+                        (_length("lines") - _length("rest")).alias("n_dropped"))
 
 
 def site_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:

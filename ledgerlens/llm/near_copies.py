@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -102,8 +102,8 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
 
 
-def link_near_copies(docs: DataFrame, percent: int = 75, sample: int = 8, most_frequent: int = 1_000_000) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
+def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_frequent: int = 1_000_000) -> DataFrame:
+    """``text_key``, ``n_shingles`` and ``component`` of each different text.
 
     Texts with the same set of shingles stand for one set. Sets are listed under the keys
     of ``keys_of``, so that any two similar sets meet under a key. There each set is first
@@ -112,15 +112,10 @@ def link_near_copies(docs: DataFrame, percent: int = 75, sample: int = 8, most_f
     comparison per copy, and no link between components is missed.
 
     The order of shingles affects the run time only. The ``most_frequent`` shingles of one in
-    ``sample`` texts come last in it; this bounds what is broadcast.
-
-    A text that is null or has no word has no shingles and is linked with nothing. The component's id is
-    its smallest ``doc_id``, for a row whose component has none its own. Repeated rows get a
-    row each, and other columns are ignored.
+    ``sample`` texts come last in it; this bounds what is broadcast. Texts without a word have
+    no shingles and no component.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    texts = docs.where(F.col("text").isNotNull())
-    spark = docs.sparkSession
+    spark = texts.sparkSession
 
     describe = pa.schema([("text_key", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64())])
     known = stored(_rows(texts, "text_key long, set_key long, n_shingles long", lambda k, s: (
@@ -179,14 +174,46 @@ def link_near_copies(docs: DataFrame, percent: int = 75, sample: int = 8, most_f
         F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     group = connected_components(links.unionByName(stored(verified(second, sets, percent), "more-links")))
 
-    named = known.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
-        "text_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
-    numbered = docs.select("doc_id", "text_key", F.col("text").isNotNull().alias("has_text"))
-    numbered = numbered.join(named, F.col("has_text") & (numbered.text_key == named.text_key), "left").select(
-        "doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), "component")
-    least = numbered.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    return numbered.join(stored(least, "components"), "component", "left").select("doc_id", "n_shingles", F.when(
-        F.col("n_shingles") > 0, F.coalesce("least", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return stored(known.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
+        "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component")), "groups")
+
+
+def text_key() -> Column:
+    """A hash of ``text``; null for a null text."""
+    return F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+
+
+def link_near_copies(docs: DataFrame, **limits) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row, whose texts ``grouped_texts`` links.
+
+    The component's id is its smallest ``doc_id``. A null text or one without a word is linked
+    with nothing; such a row, and one in a component without ids, has its own id. Repeated
+    rows get a row each, and other columns are ignored.
+    """
+    keyed = docs.select("doc_id", "text", text_key().alias("text_key"))
+    groups = grouped_texts(keyed.where("text is not null").select("text_key", "text"), **limits)
+    numbered = keyed.select("doc_id", "text_key").join(groups, "text_key", "left")
+    least = stored(numbered.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"), "components")
+    return numbered.join(least, "component", "left").select(
+        "doc_id", F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def drop_near_copies(docs: DataFrame, **limits) -> DataFrame:
+    """One row of ``docs`` for each group of near copies: that with the smallest id.
+
+    Among equal ids the text with the smallest hash stays, and one of fully equal rows. Null ids come
+    last. Rows without a word are in no group, so all of them stay.
+    """
+    texts = docs.where("text is not null").select(text_key().alias("text_key"), "text")
+    groups = grouped_texts(texts, **limits).select("text_key", "component")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    firsts = stored(docs.select("doc_id", text_key().alias("text_key")).join(groups, "text_key").where("component is not null")
+                    .groupBy("component").agg(F.min(order).alias("first")).select("component", "first.*"), "firsts")
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
+    plain = rows.join(groups.where("component is not null"), "text_key", "left_anti")
+    chosen = rows.join(firsts, (rows.text_key == firsts.text_key) & F.col("row.doc_id").eqNullSafe(firsts.doc_id)).dropDuplicates(["component"])
+    return chosen.select("row.*").unionByName(plain.select("row.*"))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
