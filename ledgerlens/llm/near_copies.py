@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,22 +15,41 @@ from ledgerlens.llm.store import stored
 from ledgerlens.operators.dimensions import bounded_broadcast
 from ledgerlens.sources.tables import table_path
 
-BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+WORDS = 5
+BATCH = 1 << 17
+BITS = 1024
+SLOTS = 1 << 24
+
 
+def shingles(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of each text's shingles; a text of fewer words is one shingle.
 
-def shingles(text: str | None, words: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of a text's shingles; a shorter text is one shingle."""
-    data = np.frombuffer((text or "").encode().lower(), np.uint8)
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], BLANK[data], [True])).astype(np.int8)))
-    start, end = edges[::2], edges[1::2]
-    if not len(start):
-        return np.empty(0, np.int64)
-    each = part_hashes(prefix_sums(data), start, end)
-    n = min(words, len(each))
-    total = np.zeros(len(each) - n + 1, np.uint64)
-    for k in range(n):
-        total = mixed(total + each[k:k + len(total)])
-    return np.unique(total.view(np.int64))
+    Texts are hashed together, about ``BATCH`` bytes at a time.
+    """
+    texts = texts.cast(pa.large_binary())
+    ends = np.frombuffer(texts.buffers()[1] or b"", np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + BATCH, "right")) - 1)
+        bounds = ends[first:last + 1] - ends[first]
+        data = LOWER[np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[first]:ends[last]]]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[bounds] = True
+        word = np.concatenate(([False], WORD[data], [False]))
+        start = np.flatnonzero(word[1:-1] & (~word[:-2] | cut[:-1]))
+        end = np.flatnonzero(word[1:-1] & (~word[2:] | cut[1:])) + 1
+        each = np.concatenate((part_hashes(prefix_sums(data), start, end), np.zeros(words, np.uint64)))
+        runs = [mixed(each)]
+        for k in range(1, words):
+            runs.append(mixed(runs[-1][:-1] + each[k:]))
+        at = np.searchsorted(start, bounds)
+        for low, high in zip(at[:-1], at[1:]):
+            n = min(words, high - low)
+            found = np.sort(runs[n - 1][low:high - n + 1].view(np.int64)) if n else np.empty(0, np.int64)
+            yield found[np.diff(found, prepend=~found[:1]) != 0]
+        first = last
 
 
 def set_key(items: np.ndarray) -> int:
@@ -41,17 +62,28 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def keys_of(items: np.ndarray, frequent: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """The keys under which a set is listed, those of the sorted ``frequent`` shingles last.
+def parity(items: np.ndarray) -> np.ndarray:
+    """``BITS`` bits that differ between two sets in at most as many places as the sets do."""
+    return np.packbits(np.bincount(items & (BITS - 1), minlength=BITS).astype(np.uint8) & 1).view(np.int64)
+
+
+def frequency_levels(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A table of ``SLOTS`` levels, by which shingles are ordered: 0, and more for frequent ones."""
+    levels = np.zeros(SLOTS, np.uint8)
+    np.maximum.at(levels, items & (SLOTS - 1), np.ceil(np.log2(counts)).astype(np.uint8))
+    return levels
+
+
+def keys_of(items: np.ndarray, levels: np.ndarray, percent: int, boundary: int) -> np.ndarray:
+    """The keys under which a set is listed, those of frequent shingles last.
 
     Large sets, and small ones that a large one may resemble, are listed under the
     elements of their prefix. Small sets are listed under all two-element subsets of a prefix
-    that is one longer, of which similar sets share one.
+    that is one longer, of which different but similar sets share one.
     """
     if not len(items):
         return items
-    late = frequent[np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)] == items if len(frequent) else items < items
-    ordered = np.concatenate((items[~late], items[late]))
+    ordered = items[np.argsort(levels[items & (SLOTS - 1)], kind="stable")]
     p = prefix_length(len(items), percent)
     keys = []
     if 100 * len(items) >= percent * boundary:
@@ -81,25 +113,53 @@ def cost_boundary(sizes: dict[int, int], list_length: float, percent: int) -> in
     return best
 
 
-def _rows(docs: DataFrame, schema: str, make, arrow: pa.Schema) -> DataFrame:
-    """Arrays made by ``make(key, items)`` from every text's shingles, as rows."""
-    def each(batches):
-        for batch in batches:
-            parts = [make(k, shingles(t.as_py())) for k, t in zip(batch["text_key"].to_pylist(), batch["text"])]
-            for at in range(0, len(parts), 512):
-                columns = [np.concatenate(c) for c in zip(*parts[at:at + 512])]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=arrow)
+DESCRIBED = pa.schema([("text_key", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64()), ("bits", pa.list_(pa.int64()))])
+LISTED = pa.schema([("key", pa.int64()), ("set_key", pa.int64()), ("size", pa.int32())])
+
+
+def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key, size and ``parity`` of each text's set."""
+    for batch in batches:
+        rows = [(set_key(s), len(s), parity(s)) for s in shingles(batch["text"])]
+        columns = list(zip(*rows)) or [()] * 3
+        yield pa.RecordBatch.from_arrays([batch["text_key"], *map(pa.array, columns, DESCRIBED.types[1:])], schema=DESCRIBED)
 
-    return docs.select("text_key", "text").mapInArrow(each, schema)
 
+def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a batch have each shingle."""
+    for batch in batches:
+        if len(batch):
+            items, counts = np.unique(np.concatenate(list(shingles(batch["text"]))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(counts)], ["item", "n"])
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose sets are similar."""
-    a = sets.select(F.col("set_key").alias("a"), F.col("items").alias("of_a"))
-    b = sets.select(F.col("set_key").alias("b"), F.col("items").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(a, "a").join(b, "b").where(
-        100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+
+def spelled_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's whole set."""
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            found = list(shingles(batch["text"].slice(at, 256)))
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_key, found), pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["set_key", "items"])
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sets are similar.
+
+    Sizes and ``parity`` rule out most others; only the sets that are left are compared whole.
+    """
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("set_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("text_key", "n_shingles", "bits")))
+
+    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    close = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+                   .where((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+                   .select("a", "b", "text_key_a", "text_key_b"), "close-pairs")
+    wanted = close.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
+    whole = stored(texts.join(stored(wanted, "wanted-texts"), "text_key", "left_semi").select("text")
+                   .mapInArrow(spelled_out, "set_key long, items array<long>").dropDuplicates(["set_key"]), "shingle-sets")
+    both = F.size(F.array_intersect("items_a", "items_b"))
+    return stored(close.join(whole.toDF("a", "items_a"), "a").join(whole.toDF("b", "items_b"), "b").where(
+        100 * both >= percent * (F.size("items_a") + F.size("items_b") - both)).select("a", "b"), "links")
 
 
 def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_frequent: int = 1_000_000) -> DataFrame:
@@ -111,55 +171,36 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
     components are then compared with each other. So a large group of copies costs about one
     comparison per copy, and no link between components is missed.
 
-    The order of shingles affects the run time only. The ``most_frequent`` shingles of one in
-    ``sample`` texts come last in it; this bounds what is broadcast. Texts without a word have
-    no shingles and no component.
+    The order of shingles affects the run time only. It follows the ``most_frequent`` shingles of one
+    in ``sample`` texts; this bounds what is broadcast. Texts without a word have no shingles
+    and no component.
     """
-    spark = texts.sparkSession
-
-    describe = pa.schema([("text_key", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64())])
-    known = stored(_rows(texts, "text_key long, set_key long, n_shingles long", lambda k, s: (
-        np.array([k]), np.array([set_key(s)]), np.array([len(s)])), describe).dropDuplicates(["text_key"]), "sets")
-    one_each = stored(known.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("text_key").alias("text_key")), "set-texts")
-
-    only = pa.schema([("item", pa.int64())])
-    sampled = texts.where(F.pmod("text_key", F.lit(sample)) == 0).dropDuplicates(["text_key"])
-    counts = stored(_rows(sampled, "item long", lambda k, s: (s,), only).groupBy("item").count().where("count > 2"), "shingle-counts")
-    frequent = np.sort(np.array([r.item for r in counts.orderBy(F.desc("count"), "item").limit(most_frequent).collect()], np.int64))
-    shared = spark.sparkContext.broadcast(frequent)
-    sizes = {r.n_shingles: r["count"] for r in known.where("n_shingles between 1 and 100").groupBy("n_shingles").count().collect()}
+    known = stored(texts.mapInArrow(described, "text_key long, set_key long, n_shingles long, bits array<long>")
+                   .dropDuplicates(["text_key"]), "texts")
+    sets = stored(known.where("n_shingles > 0").dropDuplicates(["set_key"]), "sets")
+    sizes = {r.n_shingles: r["count"] for r in sets.where("n_shingles <= 100").groupBy("n_shingles").count().collect()}
     boundary = cost_boundary(sizes, 1.0, percent)
+    frequent = (texts.where(F.pmod("text_key", F.lit(sample)) == 0).mapInArrow(counted, "item long, n long")
+                .groupBy("item").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "item").limit(most_frequent).toArrow())
+    shared = texts.sparkSession.sparkContext.broadcast((frequent["item"].to_numpy(), frequent["n"].to_numpy()))
 
-    listing = pa.schema([("key", pa.int64()), ("set_key", pa.int64()), ("size", pa.int32())])
-
-    def listed(_, items):
-        keys = keys_of(items, shared.value, percent, boundary)
-        return keys, np.full(len(keys), set_key(items)), np.full(len(keys), len(items), np.int32)
-
-    lists = _rows(texts, "key long, set_key long, size int", listed, listing)
+    def listed(batches):
+        levels = frequency_levels(*shared.value)
+        for batch in batches:
+            for at in range(0, len(batch), 512):
+                found = [(keys_of(s, levels, percent, boundary), set_key(s), len(s)) for s in shingles(batch["text"].slice(at, 512))]
+                keys, each, size = zip(*found)
+                n = [len(k) for k in keys]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(each, np.int64), n)),
+                                                  pa.array(np.repeat(np.array(size, np.int32), n))], schema=LISTED)
+
+    lists = texts.mapInArrow(listed, "key long, set_key long, size int")
     pivots = stored(lists.groupBy("key").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
                     .where("pivot != last").select("key", "pivot"), "pivots")
     lists = stored(lists.join(bounded_broadcast(pivots), "key").distinct(), "lists")
 
-    wanted = lists.select("set_key").distinct().join(one_each, "set_key").select("text_key")
-    items_of = pa.schema([("set_key", pa.int64()), ("items", pa.list_(pa.int64()))])
-
-    def whole(batches):
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                found = [shingles(t.as_py()) for t in batch["text"].slice(at, 256)]
-                yield pa.RecordBatch.from_arrays([pa.array([set_key(s) for s in found], pa.int64()),
-                                                  pa.array(found, pa.list_(pa.int64()))], schema=items_of)
-
-    sets = stored(texts.join(bounded_broadcast(stored(wanted, "wanted")), "text_key", "left_semi").select("text")
-                  .mapInArrow(whole, "set_key long, items array<long>").dropDuplicates(["set_key"]), "shingle-sets")
-    size = known.select(F.col("set_key").alias("pivot"), F.col("n_shingles").alias("pivot_size")).distinct()
-
-    first = stored(lists.where("set_key != pivot").groupBy("pivot", "set_key").agg(F.first("size").alias("size"))
-             .join(size, "pivot").where(100 * F.least("size", "pivot_size") >= percent * F.greatest("size", "pivot_size"))
-             .select(F.col("pivot").alias("a"), F.col("set_key").alias("b")), "pivot-pairs")
-    links = stored(verified(first, sets, percent), "links")
+    first = stored(lists.where("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct(), "pivot-pairs")
+    links = similar_pairs(first, sets, texts, percent)
     group = connected_components(links)
 
     placed = stored(lists.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
@@ -172,7 +213,7 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
                     & (F.col("x.component") != F.col("y.component"))
                     & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))).select(
         F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    group = connected_components(links.unionByName(stored(verified(second, sets, percent), "more-links")))
+    group = connected_components(links.unionByName(similar_pairs(second, sets, texts, percent)))
 
     return stored(known.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
         "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key")).alias("component")), "groups")

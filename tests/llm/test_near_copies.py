@@ -4,7 +4,7 @@ import random
 import re
 from itertools import combinations
 
-from ledgerlens.llm.near_copies import cost_boundary, drop_near_copies, keys_of, link_near_copies, set_key
+from ledgerlens.llm.near_copies import BITS, cost_boundary, drop_near_copies, frequency_levels, keys_of, link_near_copies, parity, set_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,13 +79,13 @@ def test_similar_sets_share_a_key_whatever_the_boundary():
     import numpy as np
 
     rng = np.random.default_rng(1)
-    none = np.empty(0, np.int64)
     for _ in range(400):
         a = np.unique(rng.integers(0, 1 << 60, rng.integers(1, 40)))
         b = np.unique(np.concatenate((a[rng.random(len(a)) < 0.9], rng.integers(0, 1 << 60, rng.integers(0, 3)))))
         if len(b) and set(a) != set(b) and 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)):
-            frequent = np.sort(rng.choice(a, len(a) // 2, replace=False)) if len(a) > 1 else none
+            levels = frequency_levels(a[::2], rng.integers(1, 1000, len(a[::2])))
+            assert np.bitwise_count((parity(a) ^ parity(b)).view(np.uint64)).sum() <= len(np.setxor1d(a, b)) <= BITS
             for boundary in (0, 4, 10, 20, 100):
-                assert set(keys_of(a, frequent, 75, boundary)) & set(keys_of(b, frequent, 75, boundary))
+                assert set(keys_of(a, levels, 75, boundary)) & set(keys_of(b, levels, 75, boundary))
     assert set_key(np.array([1, 2])) != set_key(np.array([1, 3]))
     assert cost_boundary({}, 1.0, 75) == 0
