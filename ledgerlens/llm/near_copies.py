@@ -19,7 +19,6 @@ WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 WORDS = 5
 BATCH = 1 << 17
-BITS = 1024
 SLOTS = 1 << 24
 
 
@@ -63,8 +62,25 @@ def prefix_length(size: int, percent: int) -> int:
 
 
 def parity(items: np.ndarray) -> np.ndarray:
-    """``BITS`` bits that differ between two sets in at most as many places as the sets do."""
-    return np.packbits(np.bincount(items & (BITS - 1), minlength=BITS).astype(np.uint8) & 1).view(np.int64)
+    """Some bits per item: whether the items hashed there are odd in number.
+
+    Two sets' bits differ in at most as many places as the sets do. The number of bits is a
+    power of two; xor of the halves gives what half as many would be.
+    """
+    bits = max(64, 4 << (len(items) - 1).bit_length())
+    return np.packbits(np.bincount(items & (bits - 1), minlength=bits).astype(np.uint8) & 1).view(np.int64)
+
+
+def bits_apart(a: str, b: str) -> Column:
+    """In how many places the ``parity`` of similarly large sets differs."""
+    def xor(x: Column, y: Column) -> Column:
+        return x.bitwiseXOR(y)
+
+    def as_short_as(x: str, y: str) -> Column:
+        return F.when(F.size(x) <= F.size(y), F.col(x)).otherwise(F.zip_with(
+            F.slice(x, 1, F.size(y)), F.slice(x, F.size(y) + 1, F.size(y)), xor))
+
+    return F.aggregate(F.zip_with(as_short_as(a, b), as_short_as(b, a), xor), F.lit(0), lambda s, x: s + F.bit_count(x))
 
 
 def frequency_levels(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -149,10 +165,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent:
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set_key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("text_key", "n_shingles", "bits")))
 
-    apart = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     close = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                    .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-                   .where((100 + percent) * apart <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+                   .where((100 + percent) * bits_apart("bits_a", "bits_b") <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
                    .select("a", "b", "text_key_a", "text_key_b"), "close-pairs")
     wanted = close.select(F.explode(F.array("text_key_a", "text_key_b")).alias("text_key")).distinct()
     whole = stored(texts.join(stored(wanted, "wanted-texts"), "text_key", "left_semi").select("text")

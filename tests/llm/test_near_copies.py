@@ -4,7 +4,7 @@ import random
 import re
 from itertools import combinations
 
-from ledgerlens.llm.near_copies import BITS, cost_boundary, drop_near_copies, frequency_levels, keys_of, link_near_copies, parity, set_key
+from ledgerlens.llm.near_copies import bits_apart, cost_boundary, drop_near_copies, frequency_levels, keys_of, link_near_copies, parity, set_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -75,6 +75,16 @@ def test_empty_table(spark):
     assert link_near_copies(docs).count() == drop_near_copies(docs).count() == 0
 
 
+def test_parity_bits_of_sets_of_different_size(spark):
+    import numpy as np
+
+    items = np.sort(np.random.default_rng(2).integers(0, 1 << 60, 1100))
+    rows = [(parity(items).tolist(), parity(items[:1000]).tolist())]
+    pair = spark.createDataFrame(rows, "a array<long>, b array<long>")
+    assert (len(rows[0][0]), len(rows[0][1])) == (128, 64)
+    assert [90 < r[0] <= 100 and r[0] == r[1] for r in pair.select(bits_apart("a", "b"), bits_apart("b", "a")).collect()] == [True]
+
+
 def test_similar_sets_share_a_key_whatever_the_boundary():
     import numpy as np
 
@@ -84,7 +94,7 @@ def test_similar_sets_share_a_key_whatever_the_boundary():
         b = np.unique(np.concatenate((a[rng.random(len(a)) < 0.9], rng.integers(0, 1 << 60, rng.integers(0, 3)))))
         if len(b) and set(a) != set(b) and 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)):
             levels = frequency_levels(a[::2], rng.integers(1, 1000, len(a[::2])))
-            assert np.bitwise_count((parity(a) ^ parity(b)).view(np.uint64)).sum() <= len(np.setxor1d(a, b)) <= BITS
+            assert np.bitwise_count((parity(a) ^ parity(b)).view(np.uint64)).sum() <= len(np.setxor1d(a, b))
             for boundary in (0, 4, 10, 20, 100):
                 assert set(keys_of(a, levels, 75, boundary)) & set(keys_of(b, levels, 75, boundary))
     assert set_key(np.array([1, 2])) != set_key(np.array([1, 3]))
