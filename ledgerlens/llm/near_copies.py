@@ -90,25 +90,32 @@ def frequency_levels(items: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return levels
 
 
-def keys_of(items: np.ndarray, levels: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """The keys under which a set is listed, those of frequent shingles last.
+def centrality(items: np.ndarray, levels: np.ndarray) -> int:
+    """How frequent a set's shingles are on average: most so for the source of many near copies."""
+    return int(16 * levels[items & (SLOTS - 1)].mean()) if len(items) else 0
+
+
+def keys_of(items: np.ndarray, levels: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set is listed, and their places in its order, frequent shingles last.
 
     Large sets, and small ones that a large one may resemble, are listed under the
     elements of their prefix. Small sets are listed under all two-element subsets of a prefix
     that is one longer, of which different but similar sets share one.
     """
     if not len(items):
-        return items
+        return items, items
     ordered = items[np.argsort(levels[items & (SLOTS - 1)], kind="stable")]
     p = prefix_length(len(items), percent)
-    keys = []
+    keys, at = [], []
     if 100 * len(items) >= percent * boundary:
         keys.append(ordered[:p])
+        at.append(np.arange(p))
     if len(items) <= boundary:
         i, j = np.triu_indices(min(p + 1, len(items)), 1)
         low, high = np.minimum(ordered[i], ordered[j]), np.maximum(ordered[i], ordered[j])
         keys.append(mixed(mixed(low.view(np.uint64)) + high.view(np.uint64)).view(np.int64))
-    return np.concatenate(keys)
+        at.append(i)
+    return np.concatenate(keys), np.concatenate(at)
 
 
 def cost_boundary(sizes: dict[int, int], list_length: float, percent: int) -> int:
@@ -130,7 +137,7 @@ def cost_boundary(sizes: dict[int, int], list_length: float, percent: int) -> in
 
 
 DESCRIBED = pa.schema([("text_key", pa.int64()), ("set_key", pa.int64()), ("n_shingles", pa.int64()), ("bits", pa.list_(pa.int64()))])
-LISTED = pa.schema([("key", pa.int64()), ("set_key", pa.int64()), ("size", pa.int32())])
+LISTED = pa.schema([("key", pa.int64()), ("set_key", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("rank", pa.int32())])
 
 
 def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,10 +189,14 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
 
     Texts with the same set of shingles stand for one set. Sets are listed under the keys
     of ``keys_of``, so that any two similar sets meet under a key. There each set is first
-    compared with one pivot, the least of its list. Only sets that this leaves in different
+    compared with one pivot, the most central of its list. Only sets that this leaves in different
     components are then compared with each other. So a large group of copies costs about one
     comparison per copy, and no link between components is missed.
 
+    What two sets have in common begins at the first key that they share. So that key must stand
+    early enough in both orders, and earlier still in the smaller set's. This keeps sets apart that
+    share a common passage only.
+
     The order of shingles affects the run time only. It follows the ``most_frequent`` shingles of one
     in ``sample`` texts; this bounds what is broadcast. Texts without a word have no shingles
     and no component.
@@ -203,31 +214,38 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
         levels = frequency_levels(*shared.value)
         for batch in batches:
             for at in range(0, len(batch), 512):
-                found = [(keys_of(s, levels, percent, boundary), set_key(s), len(s)) for s in shingles(batch["text"].slice(at, 512))]
-                keys, each, size = zip(*found)
+                found = [(*keys_of(s, levels, percent, boundary), set_key(s), len(s), centrality(s, levels))
+                         for s in shingles(batch["text"].slice(at, 512))]
+                keys, places, *values = zip(*found)
                 n = [len(k) for k in keys]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.repeat(np.array(each, np.int64), n)),
-                                                  pa.array(np.repeat(np.array(size, np.int32), n))], schema=LISTED)
-
-    lists = texts.mapInArrow(listed, "key long, set_key long, size int")
-    pivots = stored(lists.groupBy("key").agg(F.min("set_key").alias("pivot"), F.max("set_key").alias("last"))
-                    .where("pivot != last").select("key", "pivot"), "pivots")
-    lists = stored(lists.join(bounded_broadcast(pivots), "key").distinct(), "lists")
-
-    first = stored(lists.where("set_key != pivot").select(F.col("pivot").alias("a"), F.col("set_key").alias("b")).distinct(), "pivot-pairs")
+                key, place = np.concatenate(keys), np.concatenate(places).astype(np.int32)
+                each, size, rank = (np.repeat(np.array(v), n) for v in values)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(each), pa.array(place), pa.array(size.astype(np.int32)),
+                                                  pa.array(rank.astype(np.int32))], schema=LISTED)
+
+    lists = texts.mapInArrow(listed, "key long, set_key long, at int, size int, rank int")
+    pivots = stored(lists.groupBy("key").agg(F.max_by("set_key", "rank").alias("pivot"), F.min("set_key").alias("low"),
+                                             F.max("set_key").alias("high")).where("low != high").select("key", "pivot"), "pivots")
+    lists = stored(lists.drop("rank").join(bounded_broadcast(pivots), "key").distinct(), "lists")
+
+    first = stored(lists.where("set_key != pivot").select(
+        F.least("pivot", "set_key").alias("a"), F.greatest("pivot", "set_key").alias("b")).distinct(), "pivot-pairs")
     links = similar_pairs(first, sets, texts, percent)
     group = connected_components(links)
 
     placed = stored(lists.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
-        "key", "set_key", "size", F.coalesce("component", "set_key").alias("component")), "placed")
+        "key", "set_key", "at", "size", F.coalesce("component", "set_key").alias("component")), "placed")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("key")
     rest = placed.join(open_keys, "key", "left_semi")
-    x, y = rest.alias("x"), rest.alias("y")
-    second = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.set_key") < F.col("y.set_key"))
-                    & (F.col("x.component") != F.col("y.component"))
-                    & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))).select(
-        F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    x = rest.alias("x")
+    y = rest.where((100 + percent) * (F.col("size") - F.col("at")) >= 2 * percent * F.col("size")).alias("y")
+    smaller = F.struct("y.size", "y.set_key") < F.struct("x.size", "x.set_key")
+    in_common = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    second = x.join(y, (F.col("x.key") == F.col("y.key")) & smaller & (F.col("x.component") != F.col("y.component"))
+                    & ((100 + percent) * in_common >= percent * (F.col("x.size") + F.col("y.size")))).select(
+        F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct().join(
+        first, ["a", "b"], "left_anti")
     group = connected_components(links.unionByName(similar_pairs(second, sets, texts, percent)))
 
     return stored(known.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
