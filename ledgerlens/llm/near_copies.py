@@ -281,13 +281,21 @@ def drop_near_copies(docs: DataFrame, **limits) -> DataFrame:
     """
     texts = docs.where("text is not null").select(text_key().alias("text_key"), "text")
     groups = grouped_texts(texts, **limits).select("text_key", "component")
+    texts = (docs.select("doc_id", text_key().alias("text_key")).join(groups.where("component is not null"), "text_key")
+             .groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n")))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
-    firsts = stored(docs.select("doc_id", text_key().alias("text_key")).join(groups, "text_key").where("component is not null")
-                    .groupBy("component").agg(F.min(order).alias("first")).select("component", "first.*"), "firsts")
+    ranked = stored(texts.join(texts.groupBy("component").agg(F.min(order).alias("first")), "component").select(
+        "doc_id", "text_key", "n", (order == F.col("first")).alias("stays")), "ranked")
+
     rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
-    plain = rows.join(groups.where("component is not null"), "text_key", "left_anti")
-    chosen = rows.join(firsts, (rows.text_key == firsts.text_key) & F.col("row.doc_id").eqNullSafe(firsts.doc_id)).dropDuplicates(["component"])
-    return chosen.select("row.*").unionByName(plain.select("row.*"))
+
+    def among(found: DataFrame, how: str) -> DataFrame:
+        found = stored(found.select("doc_id", F.col("text_key").alias("key")), "rows-found")
+        return rows.join(bounded_broadcast(found), (F.col("text_key") == F.col("key")) & F.col("row.doc_id").eqNullSafe(found.doc_id), how)
+
+    once = among(ranked.where("not stays or n > 1"), "left_anti")
+    repeated = among(ranked.where("stays and n > 1"), "left_semi").withColumn("id", F.col("row.doc_id")).dropDuplicates(["text_key", "id"])
+    return once.select("row.*").unionByName(repeated.select("row.*"))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
