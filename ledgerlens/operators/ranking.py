@@ -1,8 +1,7 @@
 """Row numbers within groups that stay parallel when a group is huge.
 
 ``row_number() OVER (PARTITION BY g ORDER BY ...)`` sends every row of a group to a
-single task. That is kept when the largest group is known to be small (one count
-job checks it); beyond that bound the rows are sorted globally by (group, order) with range
+single task. Here the rows are sorted globally by (group, order) with range
 partitioning, the sorted result is checkpointed so later passes see the same
 partitions, and each row's global position comes from its partition's offset (a
 table with one row per partition) plus its place inside the partition. A row's
@@ -14,26 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.dimensions import broadcast_if_few
 from ledgerlens.operators.keys import join_null_safe
 from ledgerlens.session import checkpoint_root
 
 # monotonically_increasing_id keeps the row's place inside its partition in the
 # lower 33 bits and the partition index above them.
 ROW_BITS = 33
-# Largest group still numbered by a plain window in one task.
-WINDOW_ROWS = 2_000_000
 
 
-def row_number_within(df: DataFrame, group: str, order: list[Column], out: str,
-                      window_rows: int = WINDOW_ROWS) -> DataFrame:
+def row_number_within(df: DataFrame, group: str, order: list[Column], out: str) -> DataFrame:
     """Add ``out``: 1, 2, ... within each ``group`` (nulls one group) by ``order``,
     which must be a total order within a group."""
-    largest = df.groupBy(group).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.max("_c").alias("_m")).first()["_m"]
-    if largest is None or largest <= window_rows:
-        w = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("bigint"))
     checkpoint_root(df.sparkSession)
     ordered = df.orderBy(F.col(group).asc_nulls_last(), *order).checkpoint(eager=True)
     tagged = ordered.withColumns({
@@ -48,7 +38,7 @@ def row_number_within(df: DataFrame, group: str, order: list[Column], out: str,
     # One row per partition of the sorted frame: a bounded broadcast.
     placed = tagged.join(F.broadcast(offsets), "_pid").withColumn(
         "_pos", F.col("_offset") + F.col("_in_part"))
-    first = broadcast_if_few(placed.groupBy(group).agg(F.min("_pos").alias("_first")))
+    first = placed.groupBy(group).agg(F.min("_pos").alias("_first"))
     ranked = join_null_safe(placed, first, [group], "inner")
     return ranked.withColumn(out, F.col("_pos") - F.col("_first") + 1).select(
         *df.columns, out)

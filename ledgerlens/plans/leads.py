@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import profile
 from ledgerlens.operators.keys import join_null_safe
-from ledgerlens.operators.quantiles import exact_quantiles, quantile_columns
+from ledgerlens.operators.quantiles import quantile_columns
 from ledgerlens.session import job_folder
 from ledgerlens.sources.tables import load_table
 
@@ -289,28 +289,32 @@ DEFAULT_SEED = 1
 
 def assign_split(df: DataFrame, seed: int = DEFAULT_SEED, test_share: float = TEST_SHARE,
                  key: str = "ID") -> DataFrame:
-    """Seeded 70/30 assignment that does not depend on partitioning.
+    """Seeded 70/30 assignment that does not depend on partitioning or on the label.
 
-    Each lead gets a pseudo-random score from a seeded hash of its key; within each
-    class the leads scoring below that class's exact ``test_share`` quantile form the
-    test set, so both the test share and the class shares hold to within one lead.
+    A hash of the seed and the key puts the leads in random order; the first ``test_share``
+    of them are the test set. The place to cut is found from counts per leading 16 bits of
+    the hash and a sort of the one group that the cut falls in. Rows with equal keys stay together.
     """
-    u = F.xxhash64(F.col(key), F.lit(seed)).cast("double")
-    scored = df.withColumn("_u", u)
-    cut = exact_quantiles(scored, [LABEL], "_u", [test_share]).select(
-        LABEL, F.col("value").alias("_cut"))
-    tagged = join_null_safe(scored, F.broadcast(cut), [LABEL], "left")  # one row per class
-    return tagged.withColumn("split", F.when(F.col("_u") < F.col("_cut"), F.lit("test"))
-                             .otherwise(F.lit("train"))).drop("_u", "_cut")
+    u = F.xxhash64(F.lit(f"split {seed}"), F.col(key))
+    group = F.shiftright(u, 48)
+    sizes = sorted((r["g"], r["count"]) for r in df.groupBy(group.alias("g")).count().collect())
+    left = round(test_share * sum(n for _, n in sizes))
+    for g, n in sizes:
+        if left <= n:
+            break
+        left -= n
+    if not left:
+        return df.withColumn("split", F.lit("train"))
+    cut = df.where(group == g).select(u.alias("u")).orderBy("u").limit(left).agg(F.max("u")).first()[0]
+    return df.withColumn("split", F.when(u <= cut, "test").otherwise("train"))
 
 
 def lead_train_test_split(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,
                           out_dir: str | None = None) -> DataFrame:
-    split = assign_split(leads(spark, base_dir).select("ID", LABEL), seed)
+    """Store each lead's split with its label; return the classes' shares in each split."""
     path = f"{out_dir or job_folder(spark, 'lead_split')}/assignment"
-    split.select("ID", "split").write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path).join(leads(spark, base_dir).select("ID", LABEL), "ID")
-    counts = stored.groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n"))
+    assign_split(leads(spark, base_dir).select("ID", LABEL), seed).write.mode("overwrite").parquet(path)
+    counts = spark.read.parquet(path).groupBy("split", LABEL).agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("split").agg(F.sum("n").alias("_t"))
     return counts.join(F.broadcast(totals), "split").select(
         "split", LABEL, "n", (F.col("n") / F.col("_t")).alias("share"))

@@ -18,15 +18,17 @@ from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.streaming.storage import upsert_partitions
 
 LINE_LATENESS = "3 days"
+HOUR_MICROS = 3_600_000_000
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.format("parquet").schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """The rows arriving in ``<name>.parquet``, a single file or a folder of part files."""
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(base_dir)
+    # A file stream takes a single file only when its path is a pattern.
+    return reader.load(f"{base_dir}/{name}.parque[t]")
 
 
 def _run(agg: DataFrame, root: str, keys: list[str], partition_col: str, query_name: str,
@@ -70,20 +72,22 @@ def streaming_store_daily_orders(spark: SparkSession, base_dir: str, run_id: str
 def item_hourly_stream(lines: DataFrame, lateness: str = LINE_LATENESS) -> DataFrame:
     """Per item and UTC hour: distinct lines, their total and comped count.
 
-    Exact repeats share id and created_at, so de-duplicating on both under the
-    watermark removes them with bounded state; hour windows stay open for lines up
-    to ``lateness`` behind the newest event time.
+    Exact repeats share id and created_at, so de-duplicating on id and hour under the
+    watermark removes them with bounded state. Event time is the end of the line's hour; the
+    watermark allows one hour more than ``lateness``, since the newest line's hour may end up to
+    an hour after that line. So no line is dropped until ``lateness`` after its hour.
     """
     # Event time must be a zone-aware timestamp: take the zone-less clock's epoch
-    # microseconds as UTC, so hour windows align whatever the session zone is.
-    et = F.timestamp_micros(micros_between(F.expr(EPOCH_NTZ), F.col("created_at")))
-    w = (lines.withColumn("_et", et)
-         .withWatermark("_et", lateness).dropDuplicates(["id", "_et"]))
-    agg = w.groupBy("item_id", F.window("_et", "1 hour").alias("_w")).agg(
+    # microseconds as UTC, so hours align whatever the session zone is.
+    micros = micros_between(F.expr(EPOCH_NTZ), F.col("created_at"))
+    end = F.timestamp_micros(micros - F.pmod(micros, F.lit(HOUR_MICROS)) + HOUR_MICROS)
+    w = (lines.withColumn("_end", end)
+         .withWatermark("_end", f"{lateness} 1 hour").dropDuplicates(["id", "_end"]))
+    agg = w.groupBy("item_id", "_end").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("line_item_total"), F.lit(0)).alias("line_item_total_cents"),
         F.count_if(codes.is_true_loose(F.col("is_comped"))).alias("comped_lines"))
-    hour = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_w.start")), F.expr(EPOCH_NTZ))
+    hour = F.timestamp_add("MICROSECOND", F.unix_micros(F.col("_end")) - HOUR_MICROS, F.expr(EPOCH_NTZ))
     return agg.select("item_id", hour.alias("hour"),
                       "lines", "line_item_total_cents", "comped_lines")
 

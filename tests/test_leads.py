@@ -1,6 +1,9 @@
 """Lead exploration jobs against reference SQL; split and model invariants."""
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import lead_models as M
@@ -34,11 +37,19 @@ def test_split_bounds_and_repeatability(spark, sf_dir):
     n = {(r["split"], r["status"]): r["n"] for r in rows}
     total = sum(n.values())
     test = sum(v for (s, _), v in n.items() if s == "test")
-    assert abs(test / total - 0.3) <= 0.01
+    assert abs(test - 0.3 * total) <= 1
     whole = sum(v for (_, c), v in n.items() if c == 1) / total
     for s in ("train", "test"):
         size = sum(v for (sp, _), v in n.items() if sp == s)
-        assert abs(n.get((s, 1), 0) / size - whole) <= 0.02
+        assert abs(n.get((s, 1), 0) / size - whole) <= 5 * (whole * (1 - whole) / size) ** 0.5
+
+
+def test_split_does_not_follow_the_label(spark):
+    """Made-up leads: the test set's share of class 1 differs from seed to seed."""
+    df = spark.range(400).selectExpr("cast(id as string) as ID", "id % 2 as status")
+    found = {L.assign_split(df, seed).where("split = 'test'").agg(F.sum("status"), F.count("*")).first() for seed in range(4)}
+    assert {n for _, n in found} == {120} and len(found) > 1
+    assert L.assign_split(df.limit(0)).count() == 0
 
 
 def test_decision_tree_metrics_agree_with_counts(spark, sf_dir):
@@ -68,13 +79,46 @@ def test_metrics_on_a_made_up_prediction(spark):
     assert got[("test", 0)]["accuracy"] == 1.0
 
 
-def test_tree_rules_and_importance_shape(spark, sf_dir, monkeypatch):
+def test_cut_forest_predicts_like_a_smaller_one(spark):
+    """Made-up nodes: two trees, of which the first splits twice."""
+    nodes = pd.DataFrame({
+        "tree": [0, 0, 0, 0, 0, 1], "id": [0, 1, 2, 3, 4, 0], "share": [0.6, 0.2, 0.7, 0.1, 0.9, 0.45],
+        "n": [10, 5, 5, 2, 3, 10], "left": [1, -1, 3, -1, -1, -1], "right": [2, -1, 4, -1, -1, -1],
+        "feature": [0, -1, 1, -1, -1, -1], "threshold": [0.5, np.nan, 0.5, np.nan, np.nan, np.nan]})
+    rows = spark.createDataFrame([(1.0, Vectors.dense(0, 0)), (0.0, Vectors.dense(1, 0)), (1.0, Vectors.dense(1, 1))],
+                                 ["label", "features"])
+    cuts = [(1, 0, 0), (1, 1, 0), (1, 2, 0), (1, 2, 6), (2, 2, 0)]
+    got = M.cut_counts(rows, nodes, cuts)
+    assert [got[c][:2] for c in cuts] == [(2, 3), (1, 2), (1, 1), (1, 2), (1, 1)]
+    assert {got[c][2] for c in cuts} == {2}
+
+
+def test_tree_search_stores_what_the_rules_read(spark, sf_dir, monkeypatch, tmp_path):
     monkeypatch.setattr(M, "TREE_DEPTHS", [2, 3])
     monkeypatch.setattr(M, "TREE_LEAVES", [5, 25])
-    monkeypatch.setattr(M, "_MODELS", {})
-    grid = M.lead_tree_grid_search(spark, sf_dir, seed=3).collect()
+    grid = M.lead_tree_grid_search(spark, sf_dir, seed=3, out_dir=str(tmp_path)).collect()
     assert len(grid) == 8 and sum(r["is_best"] for r in grid) == 1
-    rules = M.lead_tree_rules(spark, sf_dir, seed=3).collect()
+    assert max(r["mean_recall"] for r in grid) == next(r["mean_recall"] for r in grid if r["is_best"]) > 0
+    assert spark.read.parquet(f"{tmp_path}/metrics").where("split = 'test'").count() == 2
+    rules = M.lead_tree_rules(spark, sf_dir, seed=3, tree_dir=str(tmp_path)).collect()
     leaves = [r for r in rules if r["is_leaf"]]
-    assert len(leaves) == len(rules) - len([r for r in rules if not r["is_leaf"]])
+    assert len(leaves) == len(rules) - len(leaves) + 1
     assert all(r["feature"] in L.FEATURE_COLUMNS for r in rules if not r["is_leaf"])
+
+
+def test_forest_search_importance_and_scores(spark, sf_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(M, "FOREST_TREES", [4, 6])
+    monkeypatch.setattr(M, "FOREST_SHARES", [0.8])
+    grid = M.lead_forest_grid_search(spark, sf_dir, out_dir=str(tmp_path / "forest")).collect()
+    assert len(grid) == 36 and sum(r["is_best"] for r in grid) == 1
+    M.lead_decision_tree(spark, sf_dir, max_depth=4, out_dir=str(tmp_path / "tree"))
+    rows = M.lead_feature_importance(spark, sf_dir, tree_dir=str(tmp_path / "tree"),
+                                     forest_dir=str(tmp_path / "forest")).collect()
+    for model in ("tree", "forest"):
+        own = sorted((r["rank"], r["importance"]) for r in rows if r["model"] == model)
+        assert [r for r, _ in own] == list(range(1, 17)) and abs(sum(v for _, v in own) - 1) < 1e-9
+        assert [v for _, v in own] == sorted((v for _, v in own), reverse=True)
+    scores = M.lead_score_all(spark, sf_dir, forest_dir=str(tmp_path / "forest"))
+    by_class = {r["status"]: r["p"] for r in scores.join(L.leads(spark, sf_dir).select("ID", "status"), "ID")
+                .groupBy("status").agg(F.avg("probability").alias("p")).collect()}
+    assert by_class[1] > by_class[0] + 0.1

@@ -1,14 +1,12 @@
 """Row numbers from one global sort equal the per-group window row numbers."""
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import row_number_within
 
 
-@pytest.mark.parametrize("window_rows", [0, 10_000])
-def test_row_number_within_matches_window(spark, window_rows):
+def test_row_number_within_matches_window(spark):
     # Made-up rows: three groups (one of them null, one holding most rows) with many
     # tied counts, so the order falls back to the value.
     rows = [("big", f"v{i:04d}", i % 7) for i in range(900)]
@@ -19,7 +17,7 @@ def test_row_number_within_matches_window(spark, window_rows):
     prior = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = row_number_within(df, "g", order, "rank", window_rows=window_rows).collect()
+        got = row_number_within(df, "g", order, "rank").collect()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", prior)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))

@@ -12,6 +12,7 @@ from ledgerlens.plans import pos
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.streaming import order_merge as om
 from ledgerlens.streaming import pos_streams as ps
+from ledgerlens.streaming.storage import upsert_partitions
 from tests.conftest import assert_same_rows, rows_of_spark
 
 
@@ -34,31 +35,37 @@ def test_item_stream_late_and_repeated_rows_over_several_files(spark):
     folder = tempfile.mkdtemp(prefix="ledgerlens-lines-")
     t0 = dt.datetime(2024, 1, 5, 10, 15)
     files = [
-        [_line(1, 10, 1001, t0, 100), _line(2, 10, 1002, t0, 250, "TRUE")],
-        [_line(3, 11, 1001, t0 + dt.timedelta(days=2), 300),
+        [_line(1, 10, 1001, t0, 100), _line(2, 10, 1002, t0, 250, "TRUE"), _line(5, 10, None, t0, 5)],
+        [_line(3, 11, 1001, t0 + dt.timedelta(days=2), 300), _line(6, 10, None, t0, 7),
          _line(1, 10, 1001, t0, 100)],
         [_line(4, 12, 1001, t0 + dt.timedelta(minutes=20), 50)],
+        [_line(7, 13, 1002, t0 + dt.timedelta(days=3, minutes=44), 1)],
+        [_line(8, 13, 1001, t0 - dt.timedelta(minutes=15), 3)],
     ]
-    for n, rows in enumerate(files):
-        df = spark.createDataFrame(rows, SCHEMAS["pos_line_items"])
-        df.coalesce(1).write.parquet(os.path.join(folder, f"part{n}"))
-    # The stream reads one folder; gather the files under the table's name.
-    table = os.path.join(folder, "stream")
-    os.makedirs(table)
-    for n in range(len(files)):
-        part = os.path.join(folder, f"part{n}")
-        f = [x for x in os.listdir(part) if x.endswith(".parquet")][0]
-        os.makedirs(os.path.join(table, f"f{n}"))
-        os.link(os.path.join(part, f), os.path.join(table, f"f{n}", "pos_line_items.parquet"))
-    spark.conf.set("spark.sql.streaming.fileSource.cleaner.numThreads", "1")
-    reader_dir = table
-    out = ps.streaming_item_sales_by_hour(spark, reader_dir + "/*", files_per_trigger=1)
+    for rows in files:
+        (spark.createDataFrame(rows, SCHEMAS["pos_line_items"]).coalesce(1).write.mode("append")
+         .parquet(os.path.join(folder, "pos_line_items.parquet")))
+    out = ps.streaming_item_sales_by_hour(spark, folder, files_per_trigger=1)
     got = {(r["item_id"], r["hour"]): (r["lines"], r["line_item_total_cents"], r["comped_lines"])
            for r in out.collect()}
     hour = dt.datetime(2024, 1, 5, 10)
-    assert got[(1001, hour)] == (2, 150, 0)
+    assert got[(1001, hour)] == (3, 153, 0)
     assert got[(1002, hour)] == (1, 250, 1)
+    assert got[(None, hour)] == (2, 12, 0)
     assert got[(1001, hour + dt.timedelta(days=2))] == (1, 300, 0)
+    assert out.count() == len(got) == 5
+
+
+def test_upsert_replaces_null_keys_and_keeps_the_null_partition(spark, tmp_path):
+    """Made-up rows whose keys and partition are partly null."""
+    def put(n, *rows):
+        upsert_partitions(spark.createDataFrame(rows, "k string, v int, part string"), f"{tmp_path}/table",
+                          f"{tmp_path}/staging/{n}", ["k"], "part")
+
+    put(1, ("a", 1, None), (None, 1, "x"), ("b", 1, "x"), (None, 1, None))
+    put(2, ("c", 2, None), (None, 2, "x"), (None, 2, None))
+    got = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/table").select("k", "v", "part").collect()}
+    assert got == {("a", 1, None), ("c", 2, None), (None, 2, "x"), ("b", 1, "x"), (None, 2, None)}
 
 
 def test_stream_restart_does_not_double_count(spark, sf_dir):
