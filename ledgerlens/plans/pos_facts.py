@@ -1,10 +1,10 @@
-"""Wide point-of-sale fact tables and the reports that read them.
+"""Order and line fact tables of the restaurants, and the reports that read them.
 
-``order_facts`` builds one row per order (true order grain): lines are rolled up per
-order before any join, refunds are summed per order, one promo authorization and one
-saved card are chosen per order and user, so no join multiplies money. All joins to
-the order side are on ``order_id`` (one shuffle of each side); stores and menu items
-come from broadcast, version-resolved dimensions.
+``order_facts`` has one row per delivered order: lines, refunds and repeats are rolled up
+per order before any join, and one promo authorization and one saved card are chosen, so
+no join multiplies money. The columns are those that the reports need; ``ORDER_FACTS`` and
+``LINE_FACTS`` declare their types. Every report reads stored facts if it is given them, and
+else builds the facts of its own window only.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import classify, codes
-from ledgerlens.functions.clocks import (as_column, daypart, month_of_date, month_start,
-                                         utc_to_fixed_minus_6)
+from ledgerlens.functions.clocks import as_column, daypart, month_of_date, utc_to_fixed_minus_6
 from ledgerlens.functions.money import cents_to_money
-from ledgerlens.operators.dedup import drop_copies
 from ledgerlens.operators.dimensions import effective_join, first_by_order, resolve_versions
 from ledgerlens.operators.running import running_count
 from ledgerlens.plans import pos
@@ -27,419 +25,306 @@ from ledgerlens.sources.tables import load_table
 
 DEFAULT_AS_OF = "2025-01-01"
 DEFAULT_FLOOR_DATE = "2017-11-27"
-BOTTLED_BEVERAGE_RATE = "0.115"
-BOTTLED_WATER_RATE = "0.0325"
-
-ORDER_FACT_COLUMNS = [
-    "delivered_date", "order_id", "store_id", "user_account", "user_id", "store_address",
-    "store_locality", "order_status", "order_notes", "created_at", "created_at_local",
-    "updated_at_local", "queued_at_local", "started_at_local", "served_at_local",
-    "delivered_at_local", "order_ahead_sched_time", "fulfillment_time", "initial_eta",
-    "absolute_eta_error", "order_channel", "daypart", "payment_type", "payment_processor",
-    "is_employee", "is_test_order", "is_comped", "is_refunded", "promo_code", "promo_category",
-    "num_food_items", "num_drinks", "num_free_water", "num_items",
-    "total_charged_before_refund", "total_charged_to_card", "total_gross_revenue",
-    "total_food_revenue", "total_beverage_revenue", "promo_redemption_amount",
-    "comp_amount_without_tax", "total_refund_amount", "total_sales_tax", "total_food_sales_tax",
-    "total_beverage_sales_tax", "total_bottled_water_tax", "total_refunded_taxes",
-    "imputed_sales_tax", "gross_sales_without_taxes", "net_sales", "food_net_sales",
-    "beverage_net_sales", "checksum", "is_reorder", "is_water_only_order", "is_finance"]
-
-
-def _ceil_cents(rate: str, cents):
-    return F.ceil(F.lit(rate).cast("decimal(8,4)") * cents.cast("decimal(20,0)")).cast("bigint")
-
-
-def order_line_rollup(spark: SparkSession, base_dir: str,
-                      order_ids: DataFrame | None = None) -> DataFrame:
-    """Per order: item counts and the line money the order facts need, in cents.
-
-    Net sales depend on the order's channel, so both variants (delivery: gross;
-    otherwise: zero for refunded lines, else the line total) are summed here and the
-    order picks one after the join.
+
+MONEY = "decimal(38,2)"
+ORDER_FACTS = {
+    "order_id": "bigint", "status": "string", "channel": "string",
+    # where and when, by the store's clock
+    "store_id": "bigint", "store": "string", "city": "string", "ordered_at": "timestamp_ntz",
+    "served_at": "timestamp_ntz", "delivered_at": "timestamp_ntz", "delivered_on": "date",
+    "daypart": "string", "seconds_to_serve": "bigint", "seconds_off_estimate": "bigint",
+    # who, and how they paid
+    "account": "string", "note": "string", "card": "string", "processor": "string",
+    "promo_code": "string", "promo": "string", "by_employee": "boolean", "is_test": "boolean",
+    # what
+    "food": "bigint", "drinks": "bigint", "free_waters": "bigint", "repeats": "bigint", "has_comp": "boolean",
+    # money: charged is what was paid before refunds
+    "charged": MONEY, "refunded": MONEY, "promo_paid": MONEY, "tax": MONEY, "food_gross": MONEY,
+    "drink_gross": MONEY, "food_net": MONEY, "drink_net": MONEY, "net_sales": MONEY, "list_price": MONEY,
+    "unreconciled": MONEY, "is_finance": "boolean",
+}
+LINE_FACTS = {
+    "line_item_id": "bigint", "order_id": "bigint", "store_id": "bigint", "delivered_on": "date",
+    "account": "string", "nth_of_account": "bigint", "repeats_order": "bigint",
+    "item_id": "bigint", "item": "string", "category": "string", "is_comped": "boolean",
+    "net_sales": MONEY, "tax": MONEY,
+    "visit": "int", "receipt_rating": "int", "food_score": "int", "ordering_score": "int", "store_score": "int",
+}
+
+
+def typed(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Exactly the declared columns, in their order and types."""
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns.items()])
+
+
+def day(value: str | dt.date) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+def line_money(spark: SparkSession, base_dir: str, order_ids: DataFrame | None = None) -> DataFrame:
+    """Per order (``id``): what was ordered, and its money in cents.
+
+    Net sales depend on the order's channel, which the lines don't know: both variants are
+    summed, ``at_*`` for a delivery and ``in_*`` for other orders.
     """
-    lt = pos.line_totals(spark, base_dir, how="left", resolved=True, order_ids=order_ids)
-    t = F.col("item_type")
-    food, drink = t.isin("entree", "side"), t == F.lit("drink")
-    gross = F.coalesce(F.col("gross_total"), F.lit(0))
-    total = F.coalesce(F.col("line_item_total"), F.lit(0))
-    taxes = F.coalesce(F.col("line_item_total_taxes"), F.lit(0))
-    bottled = F.coalesce(classify.contains_ci(F.col("name"), classify.BOTTLED_WORD), F.lit(False))
-    plain_net = F.when(codes.is_true_text(F.col("is_refunded")), F.lit(0)).otherwise(total)
-
-    def s(cond, v):
-        return F.coalesce(F.sum(F.when(cond, v).otherwise(F.lit(0))), F.lit(0))
-
-    return lt.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("num_lines"),
-        F.count_if(food).alias("num_food_items"), F.count_if(drink).alias("num_drinks"),
-        F.count_if(F.lower(F.trim(F.col("name"))) == classify.FREE_WATER_NAME)
-        .alias("num_free_water"),
-        F.count_if(t.isin("entree", "side", "drink")).alias("num_items"),
-        s(food, gross).alias("_food_rev"), s(drink, gross).alias("_bev_rev"),
-        F.coalesce(F.sum(F.coalesce(F.col("item_total"), F.lit(0))), F.lit(0)).alias("_item_total"),
-        F.coalesce(F.sum(F.coalesce(F.col("item_taxes"), F.lit(0))), F.lit(0)).alias("_item_taxes"),
-        s(food, taxes).alias("_food_tax"),
-        F.coalesce(F.sum(F.when(bottled, _ceil_cents(BOTTLED_BEVERAGE_RATE, total))
-                         .when(drink, taxes).otherwise(F.lit(0))), F.lit(0)).alias("_bev_tax"),
-        s(bottled, _ceil_cents(BOTTLED_WATER_RATE, total)).alias("_bottled_tax"),
-        F.coalesce(F.sum(gross), F.lit(0)).alias("_net_d"), s(F.lit(True), plain_net).alias("_net_p"),
-        s(food, gross).alias("_food_net_d"), s(food, plain_net).alias("_food_net_p"),
-        s(drink, gross).alias("_bev_net_d"), s(drink, plain_net).alias("_bev_net_p"),
-        F.max(codes.is_true_text(F.col("is_comped"))).alias("_any_comped"))
-
-
-def promo_per_order(spark: SparkSession, base_dir: str,
-                    employee_code: str = pos.EMPLOYEE_CODE,
-                    order_ids: DataFrame | None = None) -> DataFrame:
-    """One authorization per (order, user): the largest redemption, then the least id."""
-    p = pos.promo_labels(spark, base_dir, employee_code).where(F.col("user_id").isNotNull())
-    if order_ids is not None:
-        p = p.join(order_ids.select("order_id"), "order_id", "left_semi")
-    p = p.withColumn("_delivery", classify.is_delivery_promo(
-        F.col("promo_category"), F.col("redemption_code"), employee_code))
-    return first_by_order(p, ["order_id", "user_id"],
-                          [-F.col("redemption_amount"), F.col("id")],
-                          ["redemption_amount", "promo_code", "promo_label", "is_employee",
-                           "is_test_order", "_delivery"])
-
-
-def card_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The brand of each user's earliest saved card (a user may hold several)."""
-    f = load_table(spark, base_dir, "user_funds").withColumn(
-        "payment_type", codes.card_type(F.col("cc_type")))
-    return first_by_order(f, ["user_id"], [F.col("created_at"), F.col("id")], ["payment_type"])
+    lines = pos.line_totals(spark, base_dir, how="left", resolved=True, order_ids=order_ids)
+    kinds = {"food": F.col("item_type").isin("entree", "side"), "drink": F.col("item_type") == "drink", "all": F.lit(True)}
+    gross = F.coalesce("gross_total", F.lit(0))
+    paths = {
+        "gross": gross,
+        "at": pos.net_sales_cents(F.lit("delivery"), F.col("is_refunded"), F.col("gross_total"), F.col("line_item_total")),
+        "in": pos.net_sales_cents(F.lit("store"), F.col("is_refunded"), F.col("gross_total"), F.col("line_item_total")),
+    }
+    return lines.groupBy(F.col("order_id").alias("id")).agg(
+        *[F.sum(F.when(is_kind, cents)).alias(f"{path}_{kind}") for kind, is_kind in kinds.items() for path, cents in paths.items()],
+        *[F.count_if(kinds[kind]).alias(name) for kind, name in (("food", "food"), ("drink", "drinks"))],
+        F.count_if(F.lower(F.trim("name")) == classify.FREE_WATER_NAME).alias("free_waters"),
+        F.sum("item_total").alias("list_cents"), F.max(codes.is_true_loose(F.col("is_comped"))).alias("has_comp"))
+
+
+def promo_of_order(spark: SparkSession, base_dir: str, employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
+    """One authorization per order (``id``) and user: the largest redemption, then the least id."""
+    labels = pos.promo_labels(spark, base_dir, employee_code).where("user_id is not null")
+    return first_by_order(labels.withColumnRenamed("order_id", "of_order"), ["of_order", "user_id"],
+                          [-F.coalesce("redemption_amount", F.lit(0)), F.col("id")],
+                          ["redemption_amount", "promo_code", "promo_label", "is_employee", "is_test_order"]
+                          ).withColumnRenamed("of_order", "id")
+
+
+def card_of_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The brand of each user's earliest saved card."""
+    cards = load_table(spark, base_dir, "user_funds").withColumn("card", codes.card_type(F.col("cc_type")))
+    return first_by_order(cards, ["user_id"], [F.col("created_at"), F.col("id")], ["card"])
 
 
 def order_facts(spark: SparkSession, base_dir: str, floor_date=DEFAULT_FLOOR_DATE,
-                employee_code: str = pos.EMPLOYEE_CODE, where: Column | None = None,
+                employee_code: str = pos.EMPLOYEE_CODE, delivered: tuple[dt.date, dt.date] | None = None,
                 scope: DataFrame | None = None) -> DataFrame:
-    """One row per delivered order (local delivery date on or after ``floor_date``).
+    """One row per order delivered on or after ``floor_date``, by the store's clock.
 
-    ``where`` (a condition on the order columns, such as a delivery-date window) and
-    ``scope`` (a frame of wanted ``order_id`` values) restrict the orders before the
-    per-order line, refund, reorder and promo rollups are joined; those inputs are
-    then semi-joined to the kept ids, so a report over a short window aggregates
-    only that window's rows instead of the whole history.
+    ``delivered`` (first and last day) or ``scope`` (a frame of ``order_id``) restrict the orders
+    first; lines and refunds of other orders are then left out before they are rolled up. The
+    raw delivery time is tested too, a day wider than any zone needs, so that the scan can
+    skip what lies outside.
     """
-    o = pos.orders_with_store(spark, base_dir)
+    orders = pos.orders_with_store(spark, base_dir)
+    on = F.to_date("delivered_at_local")
     if floor_date is not None:
-        o = o.where(F.to_date("delivered_at_local") >= as_column(floor_date))
-    if where is not None:
-        o = o.where(where)
+        orders = orders.where(on >= as_column(floor_date))
+    if delivered is not None:
+        first, last = delivered
+        orders = orders.where(on.between(first, last) & (F.col("delivered_at") >= F.lit(first - dt.timedelta(days=1)))
+                              & (F.col("delivered_at") < F.lit(last + dt.timedelta(days=2))))
     if scope is not None:
-        o = o.join(scope.select(F.col("order_id").alias("id")), "id", "left_semi")
-    o = o.withColumns(pos.fulfillment_columns())
-    kept = (o.select(F.col("id").alias("order_id"))
-            if where is not None or scope is not None else None)
-
-    # Saved card by user: guests (null user) skip the join so they never pile into
-    # the shuffle partition of the null key.
-    cards = card_per_user(spark, base_dir)
-    with_user = o.where(F.col("user_id").isNotNull()).join(cards, "user_id", "left")
-    o = with_user.unionByName(o.where(F.col("user_id").isNull()).withColumn(
-        "payment_type", F.lit(None).cast("string")))
-
-    lines = order_line_rollup(spark, base_dir, kept).withColumnRenamed("order_id", "id")
+        orders = orders.join(scope.select(F.col("order_id").alias("id")), "id", "left_semi")
+    kept = None if delivered is None and scope is None else orders.select(F.col("id").alias("order_id"))
+
+    # Guests have no user id; the second key spreads them over the tasks of the join.
+    spread = F.when(F.col("user_id").isNull(), F.pmod("id", F.lit(1000))).otherwise(0)
+    cards = card_of_user(spark, base_dir).withColumn("spread", F.lit(0).cast("bigint"))
     refunds = pos.refund_rollup(spark, base_dir, kept).withColumnRenamed("order_id", "id")
-    promo = promo_per_order(spark, base_dir, employee_code, kept).select(
-        F.col("order_id").alias("id"), F.col("user_id").alias("_puid"), "redemption_amount",
-        "promo_code", "promo_label", "is_employee", "is_test_order", "_delivery")
-    repeats = pos.lines(spark, base_dir)
-    if kept is not None:
-        repeats = repeats.join(kept.select(F.col("order_id").alias("reorder_id")), "reorder_id",
-                               "left_semi")
-    reorders = pos.reorder_rollup(repeats).withColumnRenamed("order_id", "id")
-
-    j = o.join(lines, "id", "left").join(refunds, "id", "left").join(reorders, "id", "left")
-    j = j.join(promo, (j["id"] == promo["id"]) & (j["user_id"] == promo["_puid"]), "left") \
-        .drop(promo["id"]).drop("_puid")
-
-    zero = F.lit(0)
-    rc = F.coalesce(F.col("_refund_cents"), zero)
-    rt = F.coalesce(F.col("_refund_tax_cents"), zero)
-    pa = F.coalesce(F.col("redemption_amount"), zero)
-    delivery = F.coalesce(F.col("_delivery"), F.lit(False))
-
-    def c(name):
-        return F.coalesce(F.col(name), zero)
-
-    m = cents_to_money
-    money = {
-        "total_charged_before_refund": m(F.col("total") + rc),
-        "total_charged_to_card": m(F.col("total")),
-        "total_gross_revenue": m(F.col("total_without_adjustments") + rc - rt),
-        "total_food_revenue": m(c("_food_rev")),
-        "total_beverage_revenue": m(c("_bev_rev")),
-        "promo_redemption_amount": m(pa),
-        "comp_amount_without_tax": m(c("_item_total") - F.col("total_without_adjustments")
-                                     - (rc - rt)),
-        "total_refund_amount": m(rc),
-        "total_sales_tax": m(F.col("total_taxes") + rt),
-        "total_food_sales_tax": m(c("_food_tax")),
-        "total_beverage_sales_tax": m(c("_bev_tax")),
-        "total_bottled_water_tax": m(c("_bottled_tax")),
-        "total_refunded_taxes": m(rt),
-        "imputed_sales_tax": m(c("_item_taxes")),
-        "gross_sales_without_taxes": m(c("_item_total")),
-        "net_sales": m(F.when(delivery, c("_net_d")).otherwise(c("_net_p"))),
-        "food_net_sales": m(F.when(delivery, c("_food_net_d")).otherwise(c("_food_net_p"))),
-        "beverage_net_sales": m(F.when(delivery, c("_bev_net_d")).otherwise(c("_bev_net_p"))),
-    }
-    j = j.withColumns(money)
-    j = j.withColumns({
-        "delivered_date": F.to_date("delivered_at_local"),
-        "order_id": F.col("id"),
-        "user_account": F.coalesce(F.col("receipt_email"), F.col("user_id").cast("string")),
-        "order_status": codes.order_status(F.col("status")),
-        "order_notes": F.col("notes"),
-        "order_ahead_sched_time": F.col("scheduled_local"),
-        "order_channel": classify.order_channel(delivery, F.col("is_mobile")),
-        "daypart": daypart(F.col("delivered_at_local"), F.col("delivered_at"),
-                           F.col("scheduled_to_fire_at")),
-        "payment_processor": codes.processor(F.col("payment_processor")),
-        "is_employee": F.coalesce(F.col("is_employee"), F.lit(False)),
-        "is_test_order": F.coalesce(F.col("is_test_order"), F.lit(False)),
-        "is_comped": F.coalesce(F.col("_any_comped"), F.lit(False)),
-        "is_refunded": codes.is_true_text(F.col("is_refunded")),
-        "promo_category": F.col("promo_label"),
-        **{k: F.coalesce(F.col(k), zero).cast("bigint")
-           for k in ["num_food_items", "num_drinks", "num_free_water", "num_items"]},
-        "is_reorder": F.when(F.coalesce(F.col("reorder_lines"), zero) > 0, 1).otherwise(0),
-    })
-    j = j.withColumns({
-        "checksum": (F.col("total_charged_before_refund") + F.col("promo_redemption_amount"))
-        - (F.col("total_food_revenue") + F.col("total_beverage_revenue")
-           + F.col("total_sales_tax")),
-        "is_water_only_order": F.when(F.col("num_free_water") == F.col("num_items"), 1)
-        .otherwise(0),
-        "is_finance": F.when(finance_rule(), 1).otherwise(0),
-    })
-    return j.select(*ORDER_FACT_COLUMNS)
-
-
-def finance_rule():
-    """Finance revenue: delivered, charged, not an employee meal, not comped, known card."""
-    return ((~F.col("is_employee")) & (~F.col("is_comped"))
-            & (F.col("total_charged_before_refund") > 0)
-            & (F.col("order_status") == F.lit("delivered to customer"))
-            & F.col("payment_processor").isNotNull()
-            & F.coalesce(F.col("payment_type") != F.lit(codes.UNKNOWN_CARD), F.lit(False)))
-
-
-def write_fact_table(df: DataFrame, path: str, key: str = "order_id",
-                     sort_cols: tuple[str, ...] = ("created_at_local", "store_address")) -> None:
+    repeats = pos.reorder_rollup(pos.repeating_lines(spark, base_dir)).withColumnRenamed("order_id", "id")
+    facts = (pos.with_order_channel(orders, pos.delivery_flags(spark, base_dir, employee_code))
+             .withColumns(pos.fulfillment_columns()).withColumn("spread", spread.cast("bigint"))
+             .join(cards, ["user_id", "spread"], "left")
+             .join(line_money(spark, base_dir, kept), "id", "left").join(refunds, "id", "left").join(repeats, "id", "left")
+             .join(promo_of_order(spark, base_dir, employee_code), ["id", "user_id"], "left"))
+
+    def cents(name: str) -> Column:
+        return F.coalesce(name, F.lit(0))
+
+    def net(kind: str) -> Column:
+        return cents_to_money(F.when(F.col("order_channel") == "delivery", cents(f"at_{kind}")).otherwise(cents(f"in_{kind}")))
+
+    paid, tax = F.col("total") + cents("_refund_cents"), F.col("total_taxes") + cents("_refund_tax_cents")
+    no = F.lit(False)
+    facts = facts.select(
+        F.col("id").alias("order_id"), codes.order_status(F.col("status")).alias("status"), F.col("order_channel").alias("channel"),
+        "store_id", F.col("store_address").alias("store"), F.col("store_locality").alias("city"),
+        F.col("created_at_local").alias("ordered_at"), F.col("served_at_local").alias("served_at"),
+        F.col("delivered_at_local").alias("delivered_at"), on.alias("delivered_on"),
+        daypart(F.col("delivered_at_local"), F.col("delivered_at"), F.col("scheduled_to_fire_at")).alias("daypart"),
+        F.col("fulfillment_time").alias("seconds_to_serve"), F.col("absolute_eta_error").alias("seconds_off_estimate"),
+        F.coalesce("receipt_email", F.col("user_id").cast("string")).alias("account"), F.col("notes").alias("note"),
+        "card", codes.processor(F.col("payment_processor")).alias("processor"), "promo_code", F.col("promo_label").alias("promo"),
+        F.coalesce("is_employee", no).alias("by_employee"), F.coalesce("is_test_order", no).alias("is_test"),
+        *[cents(c).alias(c) for c in ("food", "drinks", "free_waters")], cents("reorder_lines").alias("repeats"),
+        F.coalesce("has_comp", no).alias("has_comp"),
+        cents_to_money(paid).alias("charged"), cents_to_money(cents("_refund_cents")).alias("refunded"),
+        cents_to_money(cents("redemption_amount")).alias("promo_paid"), cents_to_money(tax).alias("tax"),
+        cents_to_money(cents("gross_food")).alias("food_gross"), cents_to_money(cents("gross_drink")).alias("drink_gross"),
+        net("food").alias("food_net"), net("drink").alias("drink_net"), net("all").alias("net_sales"),
+        cents_to_money(cents("list_cents")).alias("list_price"),
+        cents_to_money(paid + cents("redemption_amount") - cents("gross_food") - cents("gross_drink") - tax).alias("unreconciled"))
+    return typed(facts.withColumn("is_finance", finance_rule()), ORDER_FACTS)
+
+
+def finance_rule() -> Column:
+    """Finance revenue: delivered, charged, not an employee's, nothing comped, paid by a known card."""
+    return F.coalesce((F.col("status") == "delivered to customer") & (F.col("charged") > 0) & ~F.col("by_employee")
+                      & ~F.col("has_comp") & F.col("processor").isNotNull() & (F.col("card") != codes.UNKNOWN_CARD), F.lit(False))
+
+
+def write_fact_table(df: DataFrame, path: str, sort_cols: tuple[str, ...]) -> None:
     """Full refresh: co-locate rows by order and sort them for row-group pruning."""
-    (df.repartition(key).sortWithinPartitions(*sort_cols)
-     .write.mode("overwrite").parquet(path))
+    df.repartition("order_id").sortWithinPartitions(*sort_cols).write.mode("overwrite").parquet(path)
 
 
 def pos_order_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         floor_date=DEFAULT_FLOOR_DATE,
-                         employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
+                         floor_date=DEFAULT_FLOOR_DATE, employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
     """Nightly full refresh of the order-fact table; returns the stored table."""
-    path = f"{out_dir or job_folder(spark, 'pos_order_facts')}/t_pos_orders"
-    write_fact_table(order_facts(spark, base_dir, floor_date, employee_code), path)
+    path = f"{out_dir or job_folder(spark, 'pos_order_facts')}/order_facts"
+    write_fact_table(order_facts(spark, base_dir, floor_date, employee_code), path, ("delivered_on", "store_id"))
     return spark.read.parquet(path)
 
 
-def order_checksum_reconciliation(spark: SparkSession, base_dir: str,
-                                  floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
-    """Orders whose charged + promo amounts differ from revenue + tax, for review."""
-    f = order_facts(spark, base_dir, floor_date)
-    return f.where(F.col("checksum") != 0).select(
-        "order_id", "store_id", "delivered_date", "order_status", "order_channel",
-        "total_charged_before_refund", "promo_redemption_amount", "total_food_revenue",
-        "total_beverage_revenue", "total_sales_tax", "checksum")
+def order_checksum_reconciliation(spark: SparkSession, base_dir: str, floor_date=DEFAULT_FLOOR_DATE,
+                                  facts: DataFrame | None = None) -> DataFrame:
+    """Orders where what was paid and promoted differs from revenue and tax, for review."""
+    facts = facts if facts is not None else order_facts(spark, base_dir, floor_date)
+    return facts.where("unreconciled != 0").select(
+        "order_id", "store_id", "delivered_on", "status", "channel", "charged", "promo_paid", "food_gross",
+        "drink_gross", "tax", "unreconciled")
 
 
-def finance_order_flag(spark: SparkSession, base_dir: str,
-                       floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
-    f = order_facts(spark, base_dir, floor_date)
-    return f.select("order_id", "order_status", "total_charged_before_refund", "is_employee",
-                    "is_comped", "payment_type", "payment_processor", "is_finance")
+def finance_order_flag(spark: SparkSession, base_dir: str, floor_date=DEFAULT_FLOOR_DATE,
+                       facts: DataFrame | None = None) -> DataFrame:
+    """Whether each order counts as finance revenue, with what decides it."""
+    facts = facts if facts is not None else order_facts(spark, base_dir, floor_date)
+    return facts.select("order_id", "is_finance", "status", "charged", "by_employee", "has_comp", "card", "processor")
 
 
 # ---------------------------------------------------------------- line facts
 
-LINE_FACT_COLUMNS = [
-    "order_id", "user_id", "user_account", "visit_number", "store_id", "store_address",
-    "store_locality", "order_status", "created_at_local", "updated_at_local", "queued_at_local",
-    "started_at_local", "served_at_local", "delivered_at_local", "order_ahead_sched_time",
-    "order_channel", "daypart", "line_item_id", "item_id", "item_name", "item_type",
-    "item_subtype", "item_category", "is_employee", "is_test_order", "promo_code",
-    "promo_category", "is_reorder", "item_total", "item_taxes", "net_sales", "reorder_id",
-    "is_finance", "repeat_order", "email_receipt_rating", "food_score", "ordering_exp_score",
-    "store_exp_score", "is_comped"]
+def items_of_orders(spark: SparkSession, base_dir: str, facts: DataFrame, restrict: bool = False) -> DataFrame:
+    """The lines of the orders in ``facts`` with their menu item and net sales.
+
+    ``restrict`` leaves other orders' lines out before the menu is looked up; it pays when
+    ``facts`` cover a short time.
+    """
+    lines = pos.line_versions(spark, base_dir, resolved=True, order_ids=facts.select("order_id") if restrict else None)
+    lines = lines.select(
+        F.col("id").alias("line_item_id"), "order_id", "item_id", F.col("name").alias("item"),
+        classify.item_category(F.col("item_type"), F.col("item_subtype"), F.col("name")).alias("category"),
+        F.col("reorder_id").alias("repeats_order"), F.coalesce(codes.is_true_loose(F.col("is_comped")), F.lit(False)).alias("is_comped"),
+        cents_to_money(F.coalesce("line_item_total_taxes", F.lit(0))).alias("tax"), "is_refunded", "gross_total", "line_item_total")
+    return lines.join(facts.select("order_id", "store_id", "delivered_on", "account", "channel"), "order_id").withColumn(
+        "net_sales", cents_to_money(pos.net_sales_cents(F.col("channel"), F.col("is_refunded"), F.col("gross_total"), F.col("line_item_total"))))
 
 
-def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = None,
-               chunk_unit: str = "day", restrict_lines: bool = False) -> DataFrame:
-    """One row per line of the orders in the order facts, with item category, net sales,
-    survey answers and the account's running count of non-reorder lines.
+def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = None, chunk_unit: str = "day") -> DataFrame:
+    """One row per line of the orders in ``facts``, with the order's survey answers.
 
-    With ``restrict_lines`` (for facts of a short window) only the facts' orders' lines
-    are read on into the menu-version lookup.
+    ``nth_of_account`` counts the account's lines so far, in order of time, without those that
+    repeat an earlier order.
     """
     facts = facts if facts is not None else order_facts(spark, base_dir)
-    lv = pos.line_versions(spark, base_dir, how="left", resolved=True,
-                           order_ids=facts.select("order_id") if restrict_lines else None)
-    lv = lv.select(F.col("id").alias("line_item_id"), "order_id", "item_id",
-                   F.col("name").alias("item_name"), "item_type", "item_subtype",
-                   classify.item_category(F.col("item_type"), F.col("item_subtype"),
-                                          F.col("name")).alias("item_category"),
-                   F.coalesce(F.col("line_item_total"), F.lit(0)).alias("item_total"),
-                   F.col("line_item_total_taxes").alias("item_taxes"), "reorder_id",
-                   "is_comped", "is_refunded", "gross_total", "line_item_total")
-    survey = pos.orders(spark, base_dir).select(
-        F.col("id").alias("order_id"), "visit_number", "email_receipt_rating", "food_score",
-        "ordering_exp_score", "store_exp_score", F.col("created_at").alias("_ot"))
-    order_cols = ["order_id", "user_id", "user_account", "store_id", "store_address",
-                  "store_locality", "order_status", "created_at_local", "updated_at_local",
-                  "queued_at_local", "started_at_local", "served_at_local", "delivered_at_local",
-                  "order_ahead_sched_time", "order_channel", "daypart", "is_employee",
-                  "is_test_order", "promo_code", "promo_category", "is_reorder", "is_finance"]
-    j = facts.select(*order_cols).join(survey, "order_id", "left").join(lv, "order_id", "inner")
-    j = j.withColumn("net_sales", pos.net_sales_cents(
-        F.col("order_channel"), F.col("is_refunded"), F.col("gross_total"),
-        F.col("line_item_total")).cast("int"))
-    j = running_count(j, "user_account", ["_ot", "line_item_id"], F.col("reorder_id").isNull(),
-                      "repeat_order", pos.chunk_of(F.col("_ot"), chunk_unit))
-    return j.select(*LINE_FACT_COLUMNS)
+    orders = pos.orders(spark, base_dir).select(
+        F.col("id").alias("order_id"), F.col("created_at").alias("at"), F.col("visit_number").alias("visit"),
+        F.col("email_receipt_rating").alias("receipt_rating"), "food_score",
+        F.col("ordering_exp_score").alias("ordering_score"), F.col("store_exp_score").alias("store_score"))
+    lines = items_of_orders(spark, base_dir, facts).join(orders, "order_id")
+    return typed(running_count(lines, "account", ["at", "line_item_id"], F.col("repeats_order").isNull(), "nth_of_account",
+                               pos.chunk_of(F.col("at"), chunk_unit)), LINE_FACTS)
 
 
 def pos_line_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
-    """Full refresh of the line-fact table (reads the order facts it builds first)."""
+    """Full refresh of the line-fact table, from order facts stored beside it."""
     root = out_dir or job_folder(spark, "pos_line_facts")
-    facts_path = f"{root}/t_pos_orders"
-    write_fact_table(order_facts(spark, base_dir, floor_date), facts_path)
-    path = f"{root}/t_line_items"
-    write_fact_table(line_facts(spark, base_dir, spark.read.parquet(facts_path)), path)
-    return spark.read.parquet(path)
+    facts = pos_order_facts_load(spark, base_dir, root, floor_date)
+    write_fact_table(line_facts(spark, base_dir, facts), f"{root}/line_facts", ("delivered_on", "store_id"))
+    return spark.read.parquet(f"{root}/line_facts")
 
 
 # ---------------------------------------------------------------- reports
 
-def _minus(as_of, **delta) -> F.Column:
-    d = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    return F.lit(d) - F.expr(f"INTERVAL {delta['months']} MONTHS") if "months" in delta \
-        else F.date_sub(F.lit(d), delta["days"])
-
-
-def modifier_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Modifications with the modifier version (least id) in force when added."""
-    mods = resolve_versions(pos.menu(spark, base_dir, "modifier"), "id").select(
-        F.col("id").alias("_mid"), F.col("name").alias("modifier_name"), "effective_date",
-        "expiration_date")
-    m = effective_join(pos.modifications(spark, base_dir), mods, "modifier_id", "_mid",
-                       "created_at")
-    return m.select("line_item_id", "modifier_id", "modifier_name")
-
-
-def _buckets(item: bool) -> list:
-    tcbr, tctc = F.col("total_charged_before_refund"), F.col("total_charged_to_card")
-    rev = F.col("total_food_revenue") + F.col("total_beverage_revenue")
-    pa, cat = F.col("promo_redemption_amount"), F.col("promo_category")
-    reorder_null = F.col("reorder_id").isNull()
-
-    def n(cond, name):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(name)
-
-    sold = ((tcbr > 0) & (rev - pa > 0)) | cat.ilike("%delivery%")
-    if item:
-        sold = sold | ((F.col("num_items") == F.col("num_free_water")) & cat.isNull())
-    return [
-        n(sold, "total_sold"),
-        n((tctc == 0) & (tcbr == 0) & cat.isin("Marketing", "Other") & reorder_null,
-          "total_marketing_comps"),
-        n((rev - pa <= 0) & (tcbr == 0) & ((cat == "Marketing - Customer Success")
-                                            | ((F.col("line_is_comped") == "true") & reorder_null)
-                                            | F.col("is_comped")),
-          "total_make_good_comps"),
-        n((tctc == 0) & cat.like("%Test%"), "total_test_order_comps"),
-        n((tctc == 0) & (tcbr == 0) & cat.like("%Employee%") & reorder_null,
-          "total_employee_meals"),
-        n(((pa == 0) | ((tctc == 0) & ~cat.ilike("%delivery%") & ~cat.ilike("%test%")))
-          & F.col("reorder_id").isNotNull() & (tcbr == 0), "total_waste"),
-        F.count(F.lit(1)).alias("total_consumption"),
-    ]
+def window_facts(spark: SparkSession, base_dir: str, first: dt.date, last: dt.date, floor_date,
+                 facts: DataFrame | None) -> DataFrame:
+    """The orders delivered from ``first`` to ``last``, from stored ``facts`` if there are any."""
+    if facts is None:
+        return order_facts(spark, base_dir, floor_date, delivered=(first, last))
+    return facts.where(F.col("delivered_on").between(first, last))
+
+
+def modifiers_added(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modifiers of lines, with the name in force when they were added."""
+    names = resolve_versions(pos.menu(spark, base_dir, "modifier"), "id").select(
+        F.col("id").alias("of_id"), F.col("name").alias("modifier"), "effective_date", "expiration_date")
+    return effective_join(pos.modifications(spark, base_dir), names, "modifier_id", "of_id", "created_at").select(
+        "line_item_id", "modifier_id", "modifier")
+
+
+USES = ("test", "employee_meal", "waste", "make_good", "marketing", "sold")
+
+
+def use_of_unit() -> Column:
+    """What became of an item or modifier: the first of ``USES`` that fits.
+
+    Test orders and employees' meals come first, whatever was paid. A repeat of an earlier order
+    that nobody paid for is waste. What is comped, or free by a promo of customer service, makes
+    good for something; what else is free by a promo is marketing. The rest is sold, which
+    includes orders that a delivery service paid for and free water without a promo.
+    """
+    unpaid = (F.col("charged") <= 0) & (F.col("channel") != "delivery")
+    return (F.when(F.col("is_test"), "test").when(F.col("by_employee"), "employee_meal")
+            .when(unpaid & F.col("repeats_order").isNotNull(), "waste")
+            .when(F.col("is_comped") | (unpaid & F.col("promo").eqNullSafe("Marketing - Customer Success")), "make_good")
+            .when(unpaid & (F.col("promo_paid") > 0), "marketing").otherwise("sold"))
 
 
 def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                              floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
-    """Daily per-store consumption of items and modifiers over the month before
-    ``as_of``: sold, marketing comp, make-good comp, test, employee meal and waste
-    counts, and the checksum of what none or several buckets claim."""
-    since = _minus(as_of, months=1)
-    facts = order_facts(spark, base_dir, floor_date,
-                        where=F.to_date("delivered_at_local") >= since).where(
-        (F.col("order_status") == "delivered to customer")
-        & (F.col("delivered_date") >= since))
-    # The window's facts feed the order columns, the line restriction and both the item
-    # and modifier branches; writing them once to the shared checkpoint folder keeps
-    # the order, dimension and rollup scans from being repeated in every branch.
+                              floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None) -> DataFrame:
+    """Items and modifiers used per store and day in the month up to ``as_of``, by what became of them.
+
+    Every unit has one use, so ``checksum``, the total less all uses, is 0 unless rows were
+    lost or counted twice.
+    """
+    last = day(as_of)
+    month_before = (last.replace(day=1) - dt.timedelta(days=1))
+    first = month_before.replace(day=min(last.day, month_before.day))
+    facts = window_facts(spark, base_dir, first, last, floor_date, facts).where("status = 'delivered to customer'")
+    # Three branches read these facts; writing them once keeps the joins from being repeated.
     checkpoint_root(spark)
-    facts = facts.checkpoint(eager=True)
-    lf = line_facts(spark, base_dir, facts, restrict_lines=True).select(
-        "order_id", "line_item_id", "item_id", "item_name", "item_category", "reorder_id",
-        F.col("is_comped").alias("line_is_comped"))
-    v = facts.select("order_id", "served_at_local", "created_at_local", "store_id",
-                     "store_address", "store_locality", "total_charged_before_refund",
-                     "total_charged_to_card", "total_food_revenue", "total_beverage_revenue",
-                     "promo_redemption_amount", "promo_category", "num_items", "num_free_water",
-                     "is_comped")
-    base = v.join(lf, "order_id", "inner").withColumn(
-        "served_date", F.to_date(F.coalesce(F.col("served_at_local"), F.col("created_at_local"))))
-    keys = ["served_date", "store_id", "store_address", "store_locality"]
-    items = base.groupBy(*keys, F.col("item_id").alias("id"), F.col("item_name").alias("name"),
-                         F.lit("Item").alias("item_or_modifier"), "item_category") \
-        .agg(*_buckets(True))
-    mods = base.join(modifier_lines(spark, base_dir), "line_item_id", "inner")
-    modifiers = mods.groupBy(*keys, F.col("modifier_id").alias("id"),
-                             F.col("modifier_name").alias("name"),
-                             F.lit("Modifier").alias("item_or_modifier"), "item_category") \
-        .agg(*_buckets(False))
-    both = items.unionByName(modifiers)
-    parts = ["total_sold", "total_marketing_comps", "total_make_good_comps",
-             "total_test_order_comps", "total_employee_meals", "total_waste"]
-    check = F.col("total_consumption")
-    for p in parts:
-        check = check - F.col(p)
-    return both.withColumn("checksum", check)
-
-
-def trailing_order_listing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                           days: int = 30, floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
-    """Orders delivered in the ``days`` before ``as_of``, newest first."""
-    since = _minus(as_of, days=days)
-    f = order_facts(spark, base_dir, floor_date,
-                    where=F.to_date("delivered_at_local") >= since).where(
-        F.col("delivered_date") >= since)
-    f = f.withColumn("order_type", F.when(F.col("order_channel") == "delivery", "delivery")
-                     .otherwise("dine-in"))
-    cols = ["delivered_date", "order_id", "store_id", "store_address", "store_locality",
-            "order_status", "created_at_local", "updated_at_local", "served_at_local",
-            "delivered_at_local", "order_channel", "daypart", "order_type", "payment_type",
-            "payment_processor", "is_employee", "is_comped", "is_refunded", "promo_code",
-            "promo_category", "num_food_items", "num_drinks", "num_items",
-            "total_charged_before_refund", "total_charged_to_card", "total_gross_revenue",
-            "total_food_revenue", "total_beverage_revenue", "promo_redemption_amount",
-            "comp_amount_without_tax", "total_refund_amount", "total_sales_tax",
-            "total_food_sales_tax", "total_beverage_sales_tax", "total_bottled_water_tax",
-            "total_refunded_taxes", "imputed_sales_tax", "gross_sales_without_taxes",
-            "net_sales", "food_net_sales", "beverage_net_sales", "checksum"]
-    return f.select(*cols).orderBy(F.desc("created_at_local"), F.asc("order_id"))
+    facts = facts.checkpoint()
+    units = items_of_orders(spark, base_dir, facts, restrict=True).select(
+        "order_id", "line_item_id", "item_id", "item", "category", "repeats_order", "is_comped").join(
+        facts.select("order_id", "store_id", "store", "delivered_on", "charged", "channel", "promo", "promo_paid", "is_test", "by_employee"),
+        "order_id").withColumn("use", use_of_unit())
+    place = ["delivered_on", "store_id", "store"]
+    items = units.select(*place, F.lit("item").alias("kind"), F.col("item_id").alias("id"), F.col("item").alias("name"), "category", "use")
+    modifiers = units.join(modifiers_added(spark, base_dir), "line_item_id").select(
+        *place, F.lit("modifier").alias("kind"), F.col("modifier_id").alias("id"), F.col("modifier").alias("name"), "category", "use")
+    counts = items.unionByName(modifiers).groupBy(*place, "kind", "id", "name", "category").agg(
+        F.count("*").alias("used"), *[F.count_if(F.col("use") == u).alias(u) for u in USES])
+    return counts.withColumn("checksum", F.col("used") - sum((F.col(u) for u in USES), F.lit(0)))
+
+
+def trailing_order_listing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, days: int = 30,
+                           floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None) -> DataFrame:
+    """Orders delivered in the ``days`` up to ``as_of``, newest first."""
+    last = day(as_of)
+    found = window_facts(spark, base_dir, last - dt.timedelta(days=days), last, floor_date, facts)
+    kind = F.when(F.col("channel") == "delivery", "delivery").otherwise("dine-in")
+    return found.select(
+        "order_id", "ordered_at", "served_at", "delivered_at", "delivered_on", "store_id", "store", "city", "status", "channel",
+        kind.alias("order_type"), "daypart", "card", "processor", "promo", "charged", "refunded", "food_net", "drink_net",
+        "net_sales", "unreconciled").orderBy(F.desc("ordered_at"), "order_id")
 
 
 def _refunds_this_month(spark: SparkSession, base_dir: str, as_of) -> DataFrame:
-    r = load_table(spark, base_dir, "pos_refunds").withColumns({
-        "refund_created_at_local": utc_to_fixed_minus_6(F.col("created_at")),
-        "refund_updated_at_local": utc_to_fixed_minus_6(F.col("updated_at")),
-    })
-    d = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-    month = month_of_date(d - dt.timedelta(days=1))
-    return r.where(month_start(F.col("refund_updated_at_local")) == month)
+    """Refunds updated in the month of the day before ``as_of``, by the fixed clock.
+
+    The month's bounds are moved to UTC instead of each refund to the clock, so that the scan can
+    test them.
+    """
+    first = month_of_date(day(as_of) - dt.timedelta(days=1))
+    shift = F.expr("INTERVAL 6 HOURS")
+    updated = F.col("updated_at")
+    refunds = load_table(spark, base_dir, "pos_refunds").where(
+        (updated >= first + shift) & (updated < first + F.expr("INTERVAL 1 MONTH") + shift))
+    return refunds.withColumns({"refund_created_at_local": utc_to_fixed_minus_6(F.col("created_at")),
+                                "refund_updated_at_local": utc_to_fixed_minus_6(updated)})
 
 
 def refund_listing_core(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
@@ -480,21 +365,20 @@ WHERE date_trunc('month', ru) = date_trunc('month', DATE '2025-01-01' - INTERVAL
 
 
 def monthly_refund_listing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                           floor_date=DEFAULT_FLOOR_DATE) -> DataFrame:
-    """Refunds updated in the month containing the day before ``as_of`` (fixed UTC-6
-    clock), joined to their order's facts; orders created before ``floor_date`` drop."""
-    r = _refunds_this_month(spark, base_dir, as_of)
-    f = order_facts(spark, base_dir, floor_date=None, scope=r.select("order_id")).where(
-        F.to_date("created_at_local") >= as_column(floor_date))
-    j = r.join(f, "order_id", "inner")
-    return j.select(
-        "order_id", "store_id", "store_address", "store_locality", F.col("id").alias("refund_id"),
-        "refund_created_at_local", "refund_updated_at_local", "order_status", "created_at_local",
-        "updated_at_local", "served_at_local", "delivered_at_local", "order_channel", "daypart",
-        F.col("order_notes").alias("refund_reason"), "payment_type",
-        codes.processor(F.col("refund_payment_processor")).alias("refund_payment_processor"),
-        codes.processor(F.col("refunded_payment_processor")).alias("refunded_payment_processor"),
-        "is_employee", "is_comped", "promo_code", "promo_category",
-        "total_charged_before_refund", "total_charged_to_card", "promo_redemption_amount",
-        cents_to_money(F.col("refund_total")).alias("total_refund_amount"),
-        cents_to_money(F.coalesce(F.col("refund_taxes"), F.lit(0))).alias("total_refunded_taxes"))
+                           floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None) -> DataFrame:
+    """Refunds updated in the month of the day before ``as_of`` (fixed UTC-6 clock), with their order.
+
+    Orders placed before ``floor_date`` are left out. Stored ``facts`` hold delivered orders only.
+    """
+    refunds = _refunds_this_month(spark, base_dir, as_of)
+    if facts is None:
+        facts = order_facts(spark, base_dir, floor_date=None, scope=refunds.select("order_id"))
+    facts = facts.where(F.to_date("ordered_at") >= as_column(floor_date)).drop("refunded", "processor")
+    return refunds.select(
+        F.col("id").alias("refund_id"), "order_id", "refund_created_at_local", "refund_updated_at_local",
+        cents_to_money(F.col("refund_total")).alias("refunded"),
+        cents_to_money(F.coalesce("refund_taxes", F.lit(0))).alias("refunded_tax"),
+        codes.processor(F.col("refund_payment_processor")).alias("refunded_by")).join(facts, "order_id").select(
+        "refund_id", "order_id", "refund_created_at_local", "refund_updated_at_local", "refunded", "refunded_tax", "refunded_by",
+        F.col("note").alias("reason"), "store_id", "store", "status", "channel", "daypart", "ordered_at", "delivered_at",
+        "card", "promo", "charged", "promo_paid", "by_employee", "has_comp")

@@ -10,10 +10,6 @@ CASES = [
     (g.facility_monthly_activity, g.FACILITY_MONTHLY_ACTIVITY_SQL),
     (g.facility_month_spine, g.FACILITY_MONTH_SPINE_SQL),
     (g.facility_lifecycle_status, g.FACILITY_LIFECYCLE_STATUS_SQL),
-    (g.gtv_quick_ratio, g.GTV_QUICK_RATIO_SQL),
-    (g.growth_retention_ratios, g.GROWTH_RETENTION_RATIOS_SQL),
-    (g.signed_status_counts, g.SIGNED_STATUS_COUNTS_SQL),
-    (g.gtv_totals_by_status, g.GTV_TOTALS_BY_STATUS_SQL),
     (g.monthly_gtv_by_segment, g.MONTHLY_GTV_BY_SEGMENT_SQL),
     (g.cmgr_growth, g.CMGR_GROWTH_SQL),
 ]
@@ -26,6 +22,37 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
     assert_same_rows(job(spark, base), sql, base)
 
 
+@pytest.fixture(scope="module")
+def statuses(spark):
+    """Made-up accounts of one segment over two months, with their revenue now and before."""
+    rows = [("a", 1, 100.0, 0.0, "New", "New", None), ("b", 1, 50.0, 0.0, "New", "New", None), ("c", 1, 0.0, 0.0, "Inactive", "Inactive", None),
+            ("a", 2, 160.0, 100.0, "Expansion", "Expansion", "New"), ("b", 2, 0.0, 50.0, "Churned", "Churned", "New"),
+            ("c", 2, 20.0, 0.0, "Reactivated", "Reactivated", "Inactive")]
+    return spark.createDataFrame([("s", *r) for r in rows], "segment string, account string, month int, gtv_realized double, "
+                                 "prev_gtv_realized double, gtv_status string, facility_status string, previous_status string")
+
+
+def by_month(df, *columns):
+    return {tuple(r) for r in df.select("month", *columns).collect()}
+
+
+def test_quick_ratio(statuses):
+    assert by_month(g.gtv_quick_ratio_of(statuses), "assets", "liabilities", "quick_ratio", "quick_ratio_3mo") == {
+        (1, 150.0, None, None, None), (2, 80.0, 50.0, 1.6, 4.6)}
+
+
+def test_retention(statuses):
+    got = by_month(g.growth_retention_ratios_of(statuses), "net_churned_gtv", "retention_gtv", "retention", "quick_ratio")
+    assert got == {(1, None, None, None, None), (2, (50 - 60) / 150, 100 / 150, 0.5, 1.0)}
+
+
+def test_counts_and_totals_by_status(statuses):
+    assert by_month(g.signed_status_counts_of(statuses), "status", "facility_count") == {
+        (1, "New", 2), (2, "Expansion", 1), (2, "Churned", -1), (2, "Reactivated", 1)}
+    assert by_month(g.gtv_totals_by_status_of(statuses), "status", "current_gtv", "gtv_growth") == {
+        (1, "New", 150.0, 150.0), (2, "Expansion", 160.0, 60.0), (2, "Churned", 0.0, -50.0), (2, "Reactivated", 20.0, 20.0)}
+
+
 def test_growth_report_rows(spark, sf_dir):
     report = g.facility_growth_report(spark, sf_dir)
     counts = g.signed_status_counts(spark, sf_dir)

@@ -2,6 +2,9 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerlens.functions import classify
 from ledgerlens.plans import pos as p
 from tests.conftest import assert_same_rows
 
@@ -9,7 +12,6 @@ CASES = [
     (p.line_menu_version_lookup, p.LINE_MENU_VERSION_LOOKUP_SQL),
     (p.line_modifier_price_total, p.LINE_MODIFIER_PRICE_TOTAL_SQL),
     (p.line_imputed_tax, p.LINE_IMPUTED_TAX_SQL),
-    (p.item_category_per_line, p.ITEM_CATEGORY_PER_LINE_SQL),
     (p.menu_version_gaps_overlaps, p.MENU_VERSION_GAPS_OVERLAPS_SQL),
     (p.order_status_decode, p.ORDER_STATUS_DECODE_SQL),
     (p.order_local_times, p.ORDER_LOCAL_TIMES_SQL),
@@ -17,18 +19,14 @@ CASES = [
     (p.order_fulfillment_time, p.ORDER_FULFILLMENT_TIME_SQL),
     (p.order_channel, p.ORDER_CHANNEL_SQL),
     (p.user_payment_types, p.USER_PAYMENT_TYPES_SQL),
-    (p.promo_category_label, p.PROMO_CATEGORY_LABEL_SQL),
     (p.order_money_rollup, p.ORDER_MONEY_ROLLUP_SQL),
     (p.order_refund_totals, p.ORDER_REFUND_TOTALS_SQL),
     (p.order_reorder_flag, p.ORDER_REORDER_FLAG_SQL),
     (p.order_item_counts, p.ORDER_ITEM_COUNTS_SQL),
-    (p.line_net_sales, p.LINE_NET_SALES_SQL),
     (p.repeat_order_running_count, p.REPEAT_ORDER_RUNNING_COUNT_SQL),
     (p.late_line_arrivals, p.LATE_LINE_ARRIVALS_SQL),
     (p.refund_rate_by_store_month, p.REFUND_RATE_BY_STORE_MONTH_SQL),
-    (p.promo_spend_by_label_month, p.PROMO_SPEND_BY_LABEL_MONTH_SQL),
     (p.survey_scores_by_store_month, p.SURVEY_SCORES_BY_STORE_MONTH_SQL),
-    (p.store_daily_net_sales, p.STORE_DAILY_NET_SALES_SQL),
     (p.orders_by_channel_daypart, p.ORDERS_BY_CHANNEL_DAYPART_SQL),
 ]
 
@@ -38,3 +36,40 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
     base = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, base), sql, base)
+
+
+def test_item_categories(spark):
+    """Made-up menu items, one for each category and some that nearly fit another."""
+    rows = [("drink", None, "Iced Tea", "Cold Beverage"), ("drink", None, "Sprite", "Cold Beverage"), ("drink", None, "sprite", "Hot Beverage"),
+            ("drink", None, None, "Hot Beverage"), ("side", None, "Pork BAO", "Bao"), ("side", None, "Glazed", "Donut"),
+            ("entree", "bowl", "Chicken Soup", "Soups"), ("entree", None, "dumplings", "Potstickers/Dumplings"),
+            ("entree", "bowl", "Salad", "Salad"), ("entree", "bowl", "Beef", "Bowl"), ("entree", None, "All Vegetable", "Bowl"),
+            ("entree", "Breakfast", "Eggs", "Breakfast Bowl"), ("entree", None, "Eggs", "Unknown"), (None, "bowl", "Beef", "Unknown")]
+    df = spark.createDataFrame(rows, "t string, s string, n string, want string")
+    assert df.where(~classify.item_category(F.col("t"), F.col("s"), F.col("n")).eqNullSafe(F.col("want"))).collect() == []
+
+
+def test_promo_labels(spark):
+    """Made-up authorizations: category, code, amount, cap and the label they get."""
+    rows = [(1200, "X", 5, None, "Third Party Delivery"), (1200, "CREWMEAL", 5, None, "Employee Discount"), (100, "X", 5, 1, "Marketing - Customer Success"),
+            (100, "X", 5, 2, "Marketing"), (100, "X", 5, None, "Marketing"), (300, "X", 5, 1, "Testing"), (400, "X", 5, 1, "Employee Discount"),
+            (999, "X", 5, 1, "Unknown"), (None, "X", 5, 1, "Unknown"), (100, None, 5, 1, None), (100, "X", 0, 1, None), (100, "X", None, 1, None)]
+    df = spark.createDataFrame(rows, "c int, code string, amount long, cap int, want string")
+    got = classify.promo_label(F.col("c"), F.col("code"), F.col("amount"), F.col("cap"), "CREWMEAL")
+    assert df.where(~got.eqNullSafe(F.col("want"))).collect() == []
+
+
+def test_net_sales(spark):
+    """Made-up lines: channel, refunded, gross and charged cents, and what counts."""
+    rows = [("delivery", "true", 900, 100, 900), ("delivery", "false", None, 100, 0), ("kiosk", "true", 900, 100, 0),
+            ("kiosk", "false", 900, 100, 100), ("mobile", None, 900, None, 0)]
+    df = spark.createDataFrame(rows, "channel string, refunded string, gross long, total long, want long")
+    got = p.net_sales_cents(F.col("channel"), F.col("refunded"), F.col("gross"), F.col("total"))
+    assert df.where(~got.eqNullSafe(F.col("want"))).collect() == []
+
+
+def test_store_days_add_up_to_the_lines(spark, sf_dir):
+    delivered = p.delivered_orders(spark, sf_dir).select(F.col("id").alias("order_id"))
+    want = p.line_net_sales(spark, sf_dir).join(delivered, "order_id").agg(F.count("*"), F.sum("net_sales_cents") / 100).first()
+    got = p.store_daily_net_sales(spark, sf_dir).agg(F.sum("lines"), F.sum("net_sales"), F.sum("orders")).first()
+    assert (got[0], float(got[1])) == tuple(want) and got[2] == delivered.count()

@@ -1,82 +1,82 @@
-"""Wide order and line facts: grain, reconciliation and report invariants."""
+"""Order and line facts: grain, money, and reports over stored and fresh facts."""
 
+import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import pos, pos_facts as pf
 from tests.conftest import assert_same_rows
 
 
-def test_order_facts_one_row_per_order(spark, sf_dir):
-    f = pf.order_facts(spark, sf_dir)
-    assert f.columns == pf.ORDER_FACT_COLUMNS
-    assert f.count() == f.select("order_id").distinct().count()
+def same_rows(a, b):
+    left, right = (Counter(map(tuple, df.select(*a.columns).collect())) for df in (a, b))
+    assert left == right and left
 
 
-def test_order_facts_money_matches_rollup(spark, sf_dir):
-    """Line money at order grain equals the per-order rollup of unique lines."""
-    f = pf.order_facts(spark, sf_dir, floor_date=None).select(
-        "order_id", "net_sales", "order_channel")
-    ls = pos.line_net_sales(spark, sf_dir).groupBy("order_id").agg(
-        F.sum("net_sales_cents").alias("c"))
-    j = f.join(ls, "order_id", "left").where(
-        F.coalesce(F.col("c"), F.lit(0)) != (F.col("net_sales") * 100).cast("bigint"))
-    assert j.count() == 0
+@pytest.fixture(scope="module")
+def facts(spark, sf_dir, tmp_path_factory):
+    return pf.pos_order_facts_load(spark, sf_dir, str(tmp_path_factory.mktemp("facts")))
 
 
-def test_line_facts_grain_and_repeat_counts(spark, sf_dir):
-    lf = pf.line_facts(spark, sf_dir)
-    assert lf.count() == lf.select("line_item_id").distinct().count()
-    bad = lf.where(F.col("repeat_order") < 0)
-    assert bad.count() == 0
+def test_order_facts_have_their_types_and_one_row_per_order(facts):
+    assert dict(facts.dtypes) == pf.ORDER_FACTS
+    assert facts.count() == facts.select("order_id").distinct().count() > 0
 
 
-def test_refund_listing_core(spark, sf_dir, odd_dir):
-    for base in (sf_dir, odd_dir):
-        assert_same_rows(pf.refund_listing_core(spark, base), pf.REFUND_LISTING_CORE_SQL, base)
-
-
-def test_consumption_checksum_definition(spark, sf_dir):
-    c = pf.item_modifier_consumption(spark, sf_dir)
-    parts = ["total_sold", "total_marketing_comps", "total_make_good_comps",
-             "total_test_order_comps", "total_employee_meals", "total_waste"]
-    expr = F.col("total_consumption")
-    for p in parts:
-        expr = expr - F.col(p)
-    assert c.where(expr != F.col("checksum")).count() == 0
-    assert c.where(F.col("total_consumption") <= 0).count() == 0
+def test_order_money_adds_up_to_the_lines(spark, sf_dir, facts):
+    lines = pos.line_net_sales(spark, sf_dir).groupBy("order_id").agg(F.sum("net_sales_cents").alias("cents"))
+    assert facts.join(lines, "order_id", "left").where("coalesce(cents, 0) != net_sales * 100").count() == 0
+    assert facts.where("charged + promo_paid - food_gross - drink_gross - tax != unreconciled").count() == 0
+    assert pf.order_checksum_reconciliation(spark, sf_dir, facts=facts).count() == facts.where("unreconciled != 0").count()
 
 
-def test_trailing_listing_window_and_order(spark, sf_dir):
-    t = pf.trailing_order_listing(spark, sf_dir)
-    rows = t.select("delivered_date", "created_at_local").collect()
-    assert all(str(r[0]) >= "2024-12-02" for r in rows)
-    times = [r[1] for r in rows]
-    assert times == sorted(times, reverse=True)
+def test_line_facts_have_their_types_and_one_row_per_line(spark, sf_dir, facts):
+    lines = pf.line_facts(spark, sf_dir, facts)
+    assert dict(lines.dtypes) == pf.LINE_FACTS
+    assert lines.count() == lines.select("line_item_id").distinct().count()
+    assert lines.where("nth_of_account < 0").count() == 0
 
 
-def _same_frames(a, b):
-    assert sorted(a.columns) == sorted(b.columns)
-    b = b.select(*a.columns)
-    left, right = Counter(map(tuple, a.collect())), Counter(map(tuple, b.collect()))
-    assert left == right and sum(left.values()) > 0
+def test_refund_listing_core(spark, sf_dir, odd_dir):
+    for base in (sf_dir, odd_dir):
+        assert_same_rows(pf.refund_listing_core(spark, base), pf.REFUND_LISTING_CORE_SQL, base)
 
 
-def test_restricted_facts_equal_filtered_full_facts(spark, sf_dir, odd_dir):
-    """Restricting the orders up front (window or id scope) gives exactly the rows of
-    the full build filtered afterwards, repeated input rows included."""
-    since = F.lit("2024-11-01").cast("date")
-    for base in (sf_dir, odd_dir):
-        full = pf.order_facts(spark, base)
-        windowed = pf.order_facts(spark, base, where=F.to_date("delivered_at_local") >= since)
-        _same_frames(windowed, full.where(F.col("delivered_date") >= since))
-
-        refunded = pos.refund_rollup(spark, base).select("order_id")
-        scoped = pf.order_facts(spark, base, floor_date=None, scope=refunded)
-        _same_frames(scoped, pf.order_facts(spark, base, floor_date=None)
-                     .join(refunded, "order_id", "left_semi"))
-
-        lines_all = pf.line_facts(spark, base, windowed)
-        lines_cut = pf.line_facts(spark, base, windowed, restrict_lines=True)
-        _same_frames(lines_cut, lines_all)
+def test_reports_are_the_same_from_stored_and_fresh_facts(spark, sf_dir, facts):
+    for report in (pf.trailing_order_listing, pf.item_modifier_consumption):
+        same_rows(report(spark, sf_dir, as_of="2024-06-01"), report(spark, sf_dir, as_of="2024-06-01", facts=facts))
+    fresh = pf.monthly_refund_listing(spark, sf_dir)
+    same_rows(fresh.where("delivered_at is not null"), pf.monthly_refund_listing(spark, sf_dir, facts=facts))
+    assert fresh.count() == pf.refund_listing_core(spark, sf_dir).count()
+
+
+def test_windows_end_at_the_run_date(spark, sf_dir, facts):
+    listing = pf.trailing_order_listing(spark, sf_dir, as_of="2024-06-01", facts=facts)
+    days, times = zip(*listing.select("delivered_on", "ordered_at").collect())
+    assert dt.date(2024, 5, 2) <= min(days) and max(days) <= dt.date(2024, 6, 1)
+    assert list(times) == sorted(times, reverse=True)
+    used = pf.item_modifier_consumption(spark, sf_dir, as_of="2024-03-31", facts=facts)
+    first, last, off, n = used.agg(F.min("delivered_on"), F.max("delivered_on"), F.max(F.abs("checksum")), F.min("used")).first()
+    assert dt.date(2024, 2, 29) <= first and last <= dt.date(2024, 3, 31) and off == 0 and n > 0
+
+
+def test_every_unit_has_one_use(spark):
+    """Made-up units: charged, channel, promo, paid by promo, test, employee, repeats, comped."""
+    rows = [(9, "kiosk", None, 0, True, True, None, True, "test"), (0, "kiosk", None, 9, False, True, 7, False, "employee_meal"),
+            (0, "kiosk", None, 0, False, False, 7, True, "waste"), (9, "kiosk", None, 0, False, False, 7, False, "sold"),
+            (9, "kiosk", None, 0, False, False, None, True, "make_good"), (0, "mobile", "Marketing", 9, False, False, None, False, "marketing"),
+            (0, "mobile", "Marketing - Customer Success", 9, False, False, None, False, "make_good"),
+            (0, "delivery", "Third Party Delivery", 9, False, False, None, False, "sold"), (0, "kiosk", None, 0, False, False, None, False, "sold")]
+    df = spark.createDataFrame(rows, "charged int, channel string, promo string, promo_paid int, is_test boolean, by_employee boolean, "
+                               "repeats_order long, is_comped boolean, want string")
+    assert df.where(pf.use_of_unit() != F.col("want")).collect() == []
+
+
+def test_finance_rule(spark):
+    """Made-up orders, of which only the first counts as revenue."""
+    good = ("delivered to customer", 5, False, False, "vantiv", "visa")
+    rows = [good, *[(*good[:i], bad, *good[i + 1:]) for i, bad in enumerate(("scheduled", 0, True, True, None, "unknown"))], (*good[:5], None)]
+    df = spark.createDataFrame(rows, "status string, charged int, by_employee boolean, has_comp boolean, processor string, card string")
+    assert [r[0] for r in df.select(pf.finance_rule()).collect()] == [True] + [False] * 7
