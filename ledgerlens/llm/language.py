@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.store import small_batches
 from ledgerlens.sources.tables import table_path
 
 FEATURES = 1 << 15
@@ -150,6 +151,7 @@ def is_held_out() -> Column:
 
 def language_of(docs: DataFrame) -> Column:
     """``lang_pred`` and ``score`` of ``text``, by a model of the rows of ``docs`` that aren't held out."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(train_language_model(docs.where(~is_held_out())))
 
     @F.pandas_udf("lang_pred string, score double")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.hashing import mixed, part_hashes, prefix_sums
-from ledgerlens.llm.store import stored
+from ledgerlens.llm.store import small_batches, stored
 from ledgerlens.operators.dimensions import bounded_broadcast
 from ledgerlens.sources.tables import table_path
 
@@ -201,6 +201,7 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
     in ``sample`` texts; this bounds what is broadcast. Texts without a word have no shingles
     and no component.
     """
+    small_batches(texts.sparkSession)
     known = stored(texts.mapInArrow(described, "text_key long, set_key long, n_shingles long, bits array<long>")
                    .dropDuplicates(["text_key"]), "texts")
     sets = stored(known.where("n_shingles > 0").dropDuplicates(["set_key"]), "sets")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import checkpoint_root
 
@@ -20,3 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in Arrow batches of 4 MB at most, for the rest of the session.
+
+    Rows of whole texts make the usual batches so large that their copies, in the JVM and in
+    Python, take a good part of an executor's memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")

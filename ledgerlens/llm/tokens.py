@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.store import small_batches
 from ledgerlens.sources.tables import table_path
 
 # Splits a text into the pieces that are encoded separately.
@@ -93,6 +94,7 @@ def encode_texts(docs: DataFrame, ranks_file: bytes, size: int = 32_768,
     A null text is encoded like an empty one: no tokens. Null ids stay null. Other columns are ignored.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     shared = spark.sparkContext.broadcast(ranks_file)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_long = F.length("text") > size
