@@ -28,54 +28,73 @@ def marked_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+(?=\s|$)|(?<=\s)[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+|\s+", " ")), " +")
 
 
+def bare(word: Column) -> Column:
+    """A word without its mark."""
+    return F.when(word < LAST, F.substr(word, F.lit(2))).otherwise(word)
+
+
 def windows(words: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words, in which a slot counts as its mark only."""
-    each = F.transform(words, lambda w: F.xxhash64(F.when(w < LAST, F.substring(w, 1, 1)).otherwise(w)))
-    # The outer lambda binds the word hashes, which would else be made anew for each window.
-    return F.transform(F.array(each), lambda h: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(h) - size + 1, F.lit(1))), lambda i: F.xxhash64(F.slice(h, i, size))))[0]
+    """Two hashes of each run of ``size`` words: of the bare words, and with slots that count as their mark only.
+
+    Both are the same if the run has no slot.
+    """
+    # The outer lambdas bind the words and their hashes, which would else be made anew for each use.
+    each = F.transform(F.array(words), lambda x: F.array(
+        F.transform(x, lambda w: F.xxhash64(bare(w))),
+        F.transform(x, lambda w: F.xxhash64(F.when(w < LAST, F.substring(w, 1, 1)).otherwise(w)))))
+    return F.transform(each, lambda h: F.transform(
+        F.sequence(F.lit(0), F.greatest(2 * (F.size(h[0]) - size) + 1, F.lit(1))),
+        lambda i: F.xxhash64(F.slice(h[i % 2], F.shiftright(i, 1) + 1, size))))[0]
 
 
 def leaked_texts(texts: DataFrame, benchmark: DataFrame, size: int = 5, least: float = 0.5, fixed: int = 3) -> DataFrame:
     """``key``, ``item_id``, ``coverage`` and ``changed`` of texts (``key``, ``text``) that hold an item."""
     items = stored(benchmark.where("item_id is not null and text is not null").select(
-        "item_id", marked_words(F.col("text")).alias("item_words")).dropDuplicates(["item_id"]), "items")
+        "item_id", marked_words(F.col("text")).alias("item_words")).where("item_words[0] != ''").dropDuplicates(["item_id"]), "items")
     plain = F.size(F.filter(F.slice("item_words", F.col("at") + 1, size), lambda w: w >= LAST))
-    asked = stored(items.select("item_id", "item_words", F.posexplode(windows(F.col("item_words"), size)).alias("at", "window"))
-                   .where(plain >= F.least(F.lit(fixed), F.size("item_words"))).select("item_id", "at", "window"), "item-windows")
-    total = asked.groupBy("item_id").agg(F.countDistinct("at").alias("total"))
-
-    found = stored(texts.select("key", F.posexplode(windows(marked_words(F.col("text")), size)).alias("place", "window"))
-                   .join(bounded_broadcast(asked), "window").select("key", "item_id", "at", "place").distinct(), "found")
-    likely = found.groupBy("key", "item_id").agg(F.countDistinct("at").alias("n")).join(total, "item_id").where(
-        F.col("n") >= least * F.col("total")).select("key", "item_id")
+    asked = stored(items.select("item_id", "item_words", F.posexplode(windows(F.col("item_words"), size)).alias("i", "window"))
+                   .withColumn("at", F.shiftright("i", 1)).withColumn("open", plain >= F.least(F.lit(fixed), F.size("item_words")))
+                   .where("open or i % 2 = 0").select("item_id", "at", "open", "window").distinct(), "item-windows")
+
+    def counted(found: DataFrame, *by: str) -> DataFrame:
+        return found.select(*by, "at", "open").distinct().groupBy(*by).agg(F.count("*").alias("n"), F.count_if("open").alias("n_open"))
+
+    total = counted(asked, "item_id").toDF("item_id", "total", "total_open")
+    coverage = F.greatest(F.col("n") / F.col("total"), F.try_divide("n_open", "total_open"))
+
+    found = stored(texts.select("key", F.posexplode(windows(marked_words(F.col("text")), size)).alias("i", "window"))
+                   .join(bounded_broadcast(asked), "window").select("key", "item_id", "at", "open", F.shiftright("i", 1).alias("place")).distinct(), "found")
+    likely = counted(found, "key", "item_id").join(total, "item_id").where(coverage >= least).select("key", "item_id")
     keys = stored(likely.select("key").distinct(), "likely-texts")
     words = stored(texts.join(bounded_broadcast(keys), "key").dropDuplicates(["key"])
                    .select("key", marked_words(F.col("text")).alias("words")), "likely-words")
 
-    pairs = F.filter(F.arrays_zip(F.slice("item_words", F.col("at") + 1, size).alias("asked"),
-                                  F.slice("words", F.col("place") + 1, size).alias("given")), lambda p: p["asked"] < LAST)
+    pairs = F.transform(F.filter(F.arrays_zip(F.slice("item_words", F.col("at") + 1, size).alias("asked"),
+                                              F.slice("words", F.col("place") + 1, size).alias("given")), lambda p: p["asked"] < LAST),
+                        lambda p: F.struct(p["asked"].alias("asked"), bare(p["given"]).alias("given")))
     aligned = (found.join(likely, ["key", "item_id"], "left_semi").join(items, "item_id").join(words, "key")
-               .select("key", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"), pairs.alias("pairs"))
-               .groupBy("key", "item_id", "shift").agg(F.collect_set("at").alias("at"), F.array_distinct(
-                   F.flatten(F.collect_set("pairs"))).alias("pairs")))
-    asked_for = F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
-    return (aligned.where(asked_for == F.size("pairs"))
-            .select("key", "item_id", "at", F.exists("pairs", lambda p: p["asked"] != p["given"]).alias("changed"))
-            .groupBy("key", "item_id").agg(F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("n"),
-                                           F.max("changed").alias("changed"))
-            .join(total, "item_id").where(F.col("n") >= least * F.col("total"))
-            .select("key", "item_id", (F.col("n") / F.col("total")).alias("coverage"), "changed"))
+               .select("key", "item_id", "at", "open", (F.col("place") - F.col("at")).alias("shift"), pairs.alias("pairs"))
+               .withColumn("changed", F.exists("pairs", lambda p: bare(p["asked"]) != p["given"]))
+               .groupBy("key", "item_id", "shift").agg(F.collect_set(F.struct("at", "open", "changed", "pairs")).alias("runs"), F.array_sort(
+                   F.array_distinct(F.flatten(F.collect_set("pairs")))).alias("values")))
+    # Equal values of the item stand side by side; one that occurs twice here has two values in the text.
+    unclear = F.transform(F.filter("values", lambda p, i: (i > 0) & (F.get("values", i - 1)["asked"] == p["asked"])), lambda p: p["asked"])
+    runs = aligned.select("key", "item_id", unclear.alias("unclear"), F.explode("runs").alias("run")).select("key", "item_id", "unclear", "run.*")
+    sound = F.size("unclear") == 0
+    changed = runs.groupBy("key", "item_id").agg(F.max("changed").alias("changed"))
+    return (counted(runs.where(sound), "key", "item_id").join(total, "item_id").where(coverage >= least)
+            .select("key", "item_id", coverage.alias("coverage")).join(changed, ["key", "item_id"]))
 
 
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
     """The rows of ``docs`` that hold an item of ``benchmark``, once for each item.
 
-    Numbers, units and names become placeholders in both. Windows of ``size`` words with at
-    least ``fixed`` others are joined by hash. Where windows line up, each value of the item must stand
-    for the same value of the document throughout; otherwise that place doesn't count. An item is
-    leaked if at least the share ``least`` of its windows is found. ``changed`` tells whether
-    any value differs from the item's.
+    Windows of ``size`` words are joined by hash: all of them word for word, without regard to case, and
+    those with at least ``fixed`` other words also with placeholders for numbers, units and names. Where
+    windows line up, each value of the item must stand for the same value of the document throughout;
+    otherwise that place doesn't count. An item is leaked
+    if at least the share ``least`` is found of all its windows, or of those that may have placeholders.
+    ``changed`` tells whether any value differs from the item's.
 
     Items of under ``size`` words are only found as whole texts. Null texts and items never
     match. Repeated rows get a row each, and other columns are ignored.

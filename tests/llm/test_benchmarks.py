@@ -24,6 +24,15 @@ def test_items_are_found_with_other_values_but_only_consistent_ones(spark):
     assert {k: v for k, v in found.items() if k[0] != 9} == {(0, 1): False, (1, 1): True, (2, 1): False, (6, 2): False, (7, 5): False}
 
 
+def test_items_full_of_names_and_numbers_are_found_in_any_case(spark):
+    items = ["Compute 12 + 45 - 7 * 3 + 18 / 6 - 2.", "Did Anna meet Ben, Carl, Dora, Emil, Frida and Gustav in Paris?",
+             "Welche Farbe hat der Mantel, den die Schwester der Lehrerin am Abend im Theater trug?", "Anna Schmidt"]
+    texts = [f"{FILL}{t}\n{FILL}" for i in items[:3] for t in (i, i.lower(), i.upper())] + ["anna schmidt", f"{FILL} Anna Schmidt", "Compute 13 + 46 - 8 * 4 + 19 / 7 - 3."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_benchmark_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage, r.changed) for r in found) == [(i, i // 3, 1.0, False) for i in range(10)]
+
+
 def test_many_copies_and_empty_tables(spark):
     assert len(leaks(spark, [QUESTION] * 50 + [FILL] * 50)) == 50
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
