@@ -80,7 +80,7 @@ def leaked_texts(texts: DataFrame, benchmark: DataFrame, size: int = 5, least: f
     # Equal values of the item stand side by side; one that occurs twice here has two values in the text.
     unclear = F.transform(F.filter("values", lambda p, i: (i > 0) & (F.get("values", i - 1)["asked"] == p["asked"])), lambda p: p["asked"])
     runs = aligned.select("key", "item_id", unclear.alias("unclear"), F.explode("runs").alias("run")).select("key", "item_id", "unclear", "run.*")
-    sound = F.size("unclear") == 0
+    sound = ~F.col("changed") | ~F.exists("pairs", lambda p: F.array_contains("unclear", p["asked"]))
     changed = runs.groupBy("key", "item_id").agg(F.max("changed").alias("changed"))
     return (counted(runs.where(sound), "key", "item_id").join(total, "item_id").where(coverage >= least)
             .select("key", "item_id", coverage.alias("coverage")).join(changed, ["key", "item_id"]))
@@ -92,7 +92,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, **limits) -> Dat
     Windows of ``size`` words are joined by hash: all of them word for word, without regard to case, and
     those with at least ``fixed`` other words also with placeholders for numbers, units and names. Where
     windows line up, each value of the item must stand for the same value of the document throughout;
-    otherwise that place doesn't count. An item is leaked
+    windows with a value that doesn't are left out, unless they are the item's word for word. An item is leaked
     if at least the share ``least`` is found of all its windows, or of those that may have placeholders.
     ``changed`` tells whether any value differs from the item's.
 

@@ -21,7 +21,7 @@ def test_items_are_found_with_other_values_but_only_consistent_ones(spark):
     other = QUESTION.replace("12", "31").replace("7", "9").replace("Lyon", "Oslo").replace("40", "55")
     mixed = QUESTION.replace("sells 12", "sells 31")
     found = leaks(spark, [f"{FILL}{QUESTION} {FILL}", f"{FILL}\n{other}\n{FILL}", QUESTION.upper(), FILL, None, "", ITEMS[1][1], "two words", f"{FILL} two words", mixed])
-    assert {k: v for k, v in found.items() if k[0] != 9} == {(0, 1): False, (1, 1): True, (2, 1): False, (6, 2): False, (7, 5): False}
+    assert found == {(0, 1): False, (1, 1): True, (2, 1): False, (6, 2): False, (7, 5): False, (9, 1): True}
 
 
 def test_items_full_of_names_and_numbers_are_found_in_any_case(spark):
@@ -33,6 +33,16 @@ def test_items_full_of_names_and_numbers_are_found_in_any_case(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage, r.changed) for r in found) == [(i, i // 3, 1.0, False) for i in range(10)]
 
 
+def test_values_that_do_not_fit_cost_only_their_own_windows(spark):
+    item = "There were 5 birds on the roof and 5 cats under it while 8 dogs slept in the yard behind the old house"
+    texts = [item.replace("5 birds", "6 birds").replace("5 cats", "7 cats").replace("8", "9")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    row, = find_benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    words = item.split()
+    mixed = sum("5" in words[i:i + 5] for i in range(len(words) - 4))
+    assert row.changed and row.coverage == 1 - mixed / (len(words) - 4)
+
+
 def test_many_copies_and_empty_tables(spark):
     assert len(leaks(spark, [QUESTION] * 50 + [FILL] * 50)) == 50
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
