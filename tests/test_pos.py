@@ -1,5 +1,7 @@
 """Point-of-sale per-order and per-line jobs against their reference SQL."""
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from pyspark.sql import functions as F
@@ -38,6 +40,16 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
     assert_same_rows(job(spark, base), sql, base)
 
 
+def test_lines_of_orders_without_a_time_are_counted_last(spark, sf_dir, tmp_path):
+    orders = pq.read_table(f"{sf_dir}/pos_orders.parquet")
+    untimed = pc.equal(pc.bit_wise_and(orders["id"], 7), 0)
+    times = pc.if_else(untimed, None, orders["created_at"])
+    pq.write_table(orders.set_column(orders.column_names.index("created_at"), orders.schema.field("created_at"), times), tmp_path / "pos_orders.parquet")
+    pq.write_table(pq.read_table(f"{sf_dir}/pos_line_items.parquet"), tmp_path / "pos_line_items.parquet")
+    assert pc.any(untimed).as_py()
+    assert_same_rows(p.repeat_order_running_count(spark, str(tmp_path)), p.REPEAT_ORDER_RUNNING_COUNT_SQL, str(tmp_path))
+
+
 def test_item_categories(spark):
     """Made-up menu items, one for each category and some that nearly fit another."""
     rows = [("drink", None, "Iced Tea", "Cold Beverage"), ("drink", None, "Sprite", "Cold Beverage"), ("drink", None, "sprite", "Hot Beverage"),
