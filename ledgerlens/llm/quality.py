@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.lines import frequent_lines, line_key
+from ledgerlens.llm.lines import line_key, lines_by_host
+from ledgerlens.llm.store import stored
+from ledgerlens.operators.dimensions import bounded_broadcast
 from ledgerlens.sources.tables import table_path
 
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -33,12 +35,23 @@ def text_counts(text: str) -> tuple[int, ...]:
     return len(words), len(text) - blanks, len(SYMBOLS.findall(text)), len(lines) - len(set(lines)), repeated
 
 
-def judge_quality(docs: DataFrame, host: str = "source", ratio: float = 0.05, min_docs: int = 10,
+def boilerplate_lengths(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``host``, ``page`` and ``removed``: the characters, with line breaks, of a text's boilerplate lines.
+
+    ``docs`` has ``host``, ``page`` (a hash of the text) and ``text``. Texts without such lines are left out.
+    """
+    known = stored(lines_by_host(docs, "host").where(F.col("pages") >= min_docs).select("host", "key"), "boilerplate")
+    lines = F.transform(F.split("text", "\n", -1), lambda x: F.struct(line_key(x).alias("key"), (F.length(x) + 1).alias("n")))
+    return (docs.select("host", "page", F.posexplode(lines).alias("at", "line")).select("host", "page", "at", "line.*").where("key != 0")
+            .join(bounded_broadcast(known), ["host", "key"]).select("host", "page", "at", "n").distinct()
+            .groupBy("host", "page").agg(F.sum("n").alias("removed")))
+
+
+def judge_quality(docs: DataFrame, host: str = "source", min_docs: int = 10,
                   min_left: float = 0.5, min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
     """Keep or reject each document by its own figures and by what boilerplate leaves.
 
-    Lines found in at least ``min_docs`` and over ``ratio`` of a host's distinct documents are
-    removed; a document left with under ``min_left`` of its characters is depleted and
+    Lines found in at least ``min_docs`` distinct documents of a host are removed, however many it has; a document left with under ``min_left`` of its characters is depleted and
     rejected. So are documents of under ``min_words`` words or with over ``max_repeated`` of their
     words in repeated three-word windows (``base_failed``).
 
@@ -47,22 +60,22 @@ def judge_quality(docs: DataFrame, host: str = "source", ratio: float = 0.05, mi
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col(host), F.lit("")).alias("host"))
-    frequent = frequent_lines(docs, "host", ratio, min_docs)
-    rest = F.array_join(F.filter(F.split("text", "\n", -1), lambda x: ~F.array_contains(
-        F.col("frequent"), line_key(x))), "\n")
-    share = F.when(F.col("frequent").isNull() | (F.col("text") == ""), 1.0).otherwise(
-        F.length(rest) / F.length("text"))
+    docs = docs.withColumn("page", F.xxhash64("text"))
+    removed = stored(boilerplate_lengths(docs, min_docs), "removed")
 
     def count(batches):
         for batch in batches:
             columns = list(zip(*(text_counts(t.as_py()) for t in batch["text"]))) or [()] * len(COUNTS)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns), batch["left_share"]],
-                ["doc_id", *COUNTS, "left_share"])
+                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in columns), batch["host"], batch["page"], batch["length"]],
+                ["doc_id", *COUNTS, "host", "page", "length"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    counted = docs.join(frequent, "host", "left").select("doc_id", "text", share.alias("left_share")).mapInArrow(
-        count, f"doc_id {id_type}, {', '.join(f'{c} long' for c in COUNTS)}, left_share double")
+    counted = docs.select("doc_id", "text", "host", "page", F.length("text").alias("length")).mapInArrow(
+        count, f"doc_id {id_type}, {', '.join(f'{c} long' for c in COUNTS)}, host string, page long, length int")
+    # The last line has no line break, so a text of boilerplate only would be left with -1 characters.
+    share = F.when(F.col("removed").isNull(), 1.0).otherwise(F.greatest(F.col("length") - F.col("removed"), F.lit(0)) / F.col("length"))
+    counted = counted.join(bounded_broadcast(removed), ["host", "page"], "left").withColumn("left_share", share)
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return counted.select("doc_id", *COUNTS, failed.alias("base_failed"), "left_share",
                           (~failed & (F.col("left_share") >= min_left)).alias("kept"))

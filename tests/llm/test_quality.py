@@ -40,3 +40,13 @@ def test_documents_of_boilerplate_are_rejected(spark):
     assert kept[102] == kept[103] == (True, False)
     assert all(kept[i] == (False, i >= 20) for i in range(40))
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_boilerplate_is_told_by_documents_however_large_the_host(spark):
+    notice = " ".join(f"notice{k}" for k in range(90))
+    rows = [(i, f"{notice}\nw{i} x\n\n{notice}" if i < 10 else f"{i} " + " ".join(f"w{i}x{k}" for k in range(60)), "a") for i in range(400)]
+    rows += [(400 + i, notice, "a") for i in range(2)] + [(402, rows[0][1], "a")] + [(500 + i, f"{notice}\n{i}", "b") for i in range(8)] + [(508, f"{notice}\n7", "b")]
+    judged = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_repeated=1.0).collect()}
+    assert len(judged) == len(rows)
+    assert {i for i, r in judged.items() if not r.kept} == {*range(10), 400, 401, 402}
+    assert judged[400].left_share == 0 and judged[0].left_share == judged[402].left_share == len("w0 x\n") / len(rows[0][1])
