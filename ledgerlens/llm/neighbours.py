@@ -103,7 +103,7 @@ def searched(points: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_arrays([queries["key"].take(pa.array(row[near])), pa.array(score[near]), points["ids"].take(pa.array(at[near]))], ["key", "score", "ids"])
 
 
-def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, vector: str = "embedding", list_size: int = 512, copies: int = 2, border: float = 1.05,
+def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 10, vector: str = "embedding", list_size: int = 512, copies: int = 2, border: float = 1.15,
                        reach: float = 1.15, most_lists: int = 4096, sample: int = 32_768, degree: int = 16, block: int = 4096) -> DataFrame:
     """The ``k`` nearest vectors of every row for which ``is_query`` holds, by Euclidean distance.
 
