@@ -82,6 +82,8 @@ def fitted_lists(points: DataFrame, list_size: int, most_lists: int, sample: int
     """Lists fitted to the ``sample`` vectors with the smallest hashes of their ids, for ``list_size`` of ``points`` each."""
     some = points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toArrow()
     x = matrix(some["vector"].combine_chunks()).astype(np.float64)
+    if not len(x):
+        return linked(np.zeros((1, 1)), degree)
     return linked(balanced_centres(x, max(1, min(most_lists, len(x) // 8, round(points.count() / list_size)))), degree)
 
 
