@@ -84,8 +84,10 @@ def test_merge_equals_full_recompute_with_stop_and_restart(spark, sf_dir):
     assert_same_rows(final, om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, sf_dir)
     # Re-running batches already applied changes nothing.
     root = om.job_folder(spark, "incremental_order_facts_merge", run)
-    om.apply_batch(spark, sf_dir, root, 3, bounds[2], bounds[3])
-    om.apply_batch(spark, sf_dir, root, 6, bounds[5], bounds[6])
+    om.apply_batch(spark, sf_dir, root, bounds[2], bounds[3])
+    om.apply_batch(spark, sf_dir, root, bounds[5], bounds[6])
+    with pytest.raises(ValueError):
+        om.apply_batch(spark, sf_dir, root, bounds[2], bounds[4])
     again = om.incremental_order_facts_merge(spark, sf_dir, bounds, run_id=run)
     assert_same_rows(again, om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, sf_dir)
 
@@ -93,3 +95,26 @@ def test_merge_equals_full_recompute_with_stop_and_restart(spark, sf_dir):
 def test_merge_on_odd_rows(spark, odd_dir):
     assert_same_rows(om.incremental_order_facts_merge(spark, odd_dir),
                      om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, odd_dir)
+
+
+def test_merge_takes_new_orders_and_lines(spark):
+    """Made-up tables that grow between runs: a new order, one that comes after its line, late and
+    corrected lines in a month that is merged already, and a new month."""
+    order, line = SCHEMAS["pos_orders"], SCHEMAS["pos_line_items"]
+    t = dt.datetime(2024, 1, 5)
+
+    def table(orders, lines):
+        folder = tempfile.mkdtemp(prefix="ledgerlens-grown-")
+        full = [tuple({"id": i, "created_at": t}.get(f.name) for f in order.fields) for i in orders]
+        spark.createDataFrame(full, order).write.parquet(f"{folder}/pos_orders.parquet")
+        spark.createDataFrame(lines, line).write.parquet(f"{folder}/pos_line_items.parquet")
+        return folder
+
+    run, far = uuid.uuid4().hex, 3 * om.ORDER_RANGE_SIZE
+    first = [_line(1, 10, 1, t, 100), _line(2, 11, 1, t, 50), _line(3, far, 1, t, 7)]
+    before = table([10, 12], first)
+    assert_same_rows(om.incremental_order_facts_merge(spark, before, run_id=run), om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, before)
+    grown = table([10, 11, 12, far], [_line(1, 10, 1, t, 90), *first[1:], first[1], _line(4, 12, 2, t + dt.timedelta(days=1), 30, "true"),
+                                      _line(5, 10, 1, t + dt.timedelta(days=40), 8)])
+    for _ in range(2):
+        assert_same_rows(om.incremental_order_facts_merge(spark, grown, run_id=run), om.INCREMENTAL_ORDER_FACTS_MERGE_SQL, grown)
