@@ -2,7 +2,8 @@
 
 An account's status in a month compares its activity with the previous month(s):
 New in its first month, Reactivated when activity resumes, Churned when it stops,
-Inactive while it stays at zero, and Expansion / Contraction by revenue otherwise.
+Inactive while it stays at zero, and Expansion / Contraction by revenue otherwise. By revenue, a month of
+more corrections than sales (below zero) is Other.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from ledgerlens.functions.clocks import month_of_date, month_start
 from ledgerlens.operators.keys import join_null_safe
 
 NEW, REACTIVATED, CHURNED, INACTIVE = "New", "Reactivated", "Churned", "Inactive"
-EXPANSION, CONTRACTION = "Expansion", "Contraction"
+EXPANSION, CONTRACTION, OTHER = "Expansion", "Contraction", "Other"
 
 
 def month_spine(first_seen: DataFrame, keys: list[str], first_col: str, as_of) -> DataFrame:
@@ -37,8 +38,10 @@ def gap_fill(spine: DataFrame, facts: DataFrame, keys: list[str],
 
 def status(is_first: Column, activity: Column, prev_activity: Column, value: Column,
            prev_value: Column) -> Column:
-    """First match: New, Reactivated, Churned, Inactive, Expansion, else Contraction."""
+    """First match: New, Other (activity below zero), Reactivated, Churned, Inactive, Expansion,
+    else Contraction."""
     return (F.when(is_first, F.lit(NEW))
+            .when(activity < 0, F.lit(OTHER))
             .when((activity > 0) & (prev_activity == 0), F.lit(REACTIVATED))
             .when((activity == 0) & (prev_activity > 0), F.lit(CHURNED))
             .when(activity == 0, F.lit(INACTIVE))

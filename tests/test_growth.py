@@ -1,7 +1,11 @@
 """Growth accounting jobs against their reference SQL."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.operators.lifecycle import classify_months
 from ledgerlens.plans import growth as g
 from tests.conftest import assert_same_rows
 
@@ -53,9 +57,29 @@ def test_counts_and_totals_by_status(statuses):
         (1, "New", 150.0, 150.0), (2, "Expansion", 160.0, 60.0), (2, "Churned", 0.0, -50.0), (2, "Reactivated", 20.0, 20.0)}
 
 
-def test_growth_report_rows(spark, sf_dir):
+def test_growth_report_of_made_up_accounts(statuses):
+    """Account d has a month of corrections only, so its revenue counts as Other."""
+    more = statuses.unionByName(statuses.where("account = 'a' and month = 2").selectExpr(
+        "segment", "'d' as account", "month", "-30.0D as gtv_realized", "10.0D as prev_gtv_realized", "'Other' as gtv_status",
+        "'Contraction' as facility_status", "'New' as previous_status"))
+    got = {(r.month, r.status): (r.facility_count, r.current_gtv, r.prev_gtv) for r in g.growth_report_of(more).collect()}
+    assert got == {(1, "New"): (2, 150.0, 0.0), (2, "Expansion"): (1, 160.0, 100.0), (2, "Churned"): (-1, 0.0, 50.0),
+                   (2, "Reactivated"): (1, 20.0, 0.0), (2, "Contraction"): (1, None, None), (2, "Other"): (0, -30.0, 10.0)}
+
+
+def test_growth_report_keeps_all_revenue(spark, sf_dir):
     report = g.facility_growth_report(spark, sf_dir)
-    counts = g.signed_status_counts(spark, sf_dir)
-    assert report.count() == counts.count()
+    assert report.count() >= g.signed_status_counts(spark, sf_dir).count()
+    total = g.facility_month_spine(spark, sf_dir).agg(F.sum("gtv_realized")).first()[0]
+    assert report.agg(F.sum("current_gtv")).first()[0] == pytest.approx(total)
     assert set(report.columns) >= {"month", "segment", "status", "facility_count",
                                    "gtv_quick_ratio", "gtv_retention"}
+
+
+def test_statuses_of_negative_revenue(spark):
+    """One made-up account: first month, sales, corrections only, corrections again, nothing."""
+    rows = [("a", dt.datetime(2024, m, 1), dt.datetime(2024, 1, 9), 1, v) for m, v in enumerate([-5.0, 10.0, -3.0, -2.0, 0.0], 1)]
+    months = spark.createDataFrame(rows, "account string, month timestamp_ntz, first timestamp_ntz, shifts int, gtv double")
+    got = classify_months(months, "account", ["month"], "first", "shifts", "gtv").orderBy("month")
+    assert [(r.gtv_status, r.previous_gtv_status) for r in got.collect()] == [
+        ("New", "Inactive"), ("Expansion", "New"), ("Other", "Expansion"), ("Other", "Other"), ("Inactive", "Other")]
