@@ -1,25 +1,12 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""Intermediate tables, and the size of the batches that Python gets."""
 
 from __future__ import annotations
 
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
+from ledgerlens.operators.store import stored
 
-from ledgerlens.session import checkpoint_root
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the checkpoint folder and read it back.
-
-    This cuts the lineage, so a lost executor costs a re-read, not a recomputation. It
-    also gives the optimizer the table's true size: Spark broadcasts it in a later join
-    only when it is below ``spark.sql.autoBroadcastJoinThreshold``.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["small_batches", "stored"]
 
 
 def small_batches(spark: SparkSession) -> None:
