@@ -16,6 +16,7 @@ CASES = [
     (g.facility_lifecycle_status, g.FACILITY_LIFECYCLE_STATUS_SQL),
     (g.monthly_gtv_by_segment, g.MONTHLY_GTV_BY_SEGMENT_SQL),
     (g.cmgr_growth, g.CMGR_GROWTH_SQL),
+    (g.gtv_restatement, g.GTV_RESTATEMENT_SQL),
 ]
 
 
@@ -83,3 +84,10 @@ def test_statuses_of_negative_revenue(spark):
     got = classify_months(months, "account", ["month"], "first", "shifts", "gtv").orderBy("month")
     assert [(r.gtv_status, r.previous_gtv_status) for r in got.collect()] == [
         ("New", "Inactive"), ("Expansion", "New"), ("Other", "Expansion"), ("Other", "Other"), ("Inactive", "Other")]
+
+
+def test_last_restatement_equals_realized_revenue(spark, sf_dir):
+    last = g.gtv_restatement(spark, sf_dir, as_of="2030-01-01").groupBy("segment", "month").agg(F.max_by("gtv_known", "lag").cast("double").alias("known"))
+    now = g.monthly_gtv_by_segment(spark, sf_dir, as_of="2030-01-01")
+    both = now.join(last, now.segment.eqNullSafe(last.segment) & (now.month == last.month))
+    assert both.count() == now.count() and both.where("abs(known - coalesce(gtv_realized, 0)) > 0.001").count() == 0
