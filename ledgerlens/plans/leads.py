@@ -4,12 +4,13 @@ feature encoding and the seeded train/test split the models use."""
 
 from __future__ import annotations
 
-import math
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import profile
+from ledgerlens.operators.density import lattice_density
 from ledgerlens.operators.keys import join_null_safe
 from ledgerlens.operators.quantiles import quantile_columns
 from ledgerlens.session import job_folder
@@ -207,54 +208,18 @@ FROM g LEFT JOIN c ON c.measure = g.measure AND c.bin = g.bin
 """
 
 
-def lead_density_2d(spark: SparkSession, base_dir: str, grid: int = 25,
-                    x_col: str = "time_spent_on_website",
+def lead_density_2d(spark: SparkSession, base_dir: str, x_col: str = "time_spent_on_website",
                     y_col: str = "page_views_per_visit") -> DataFrame:
     """Joint Gaussian density of two measures per conversion status, with marginals.
 
-    Values are pre-binned onto a ``grid`` x ``grid`` lattice per axis range; the kernel
-    sum runs over occupied bins (count-weighted), so its cost is bounded by grid size,
-    not rows. Bandwidths follow Scott's rule per status and axis. Rows with kind
-    'joint' carry (x, y, density); 'x' and 'y' rows are the marginal densities.
+    Rows with kind 'joint' carry (x, y, density); 'x' and 'y' rows are the marginal densities. Points further
+    than four bandwidths from all leads have no row: the density is 0 there.
     """
-    df = leads(spark, base_dir).select(F.col(LABEL).alias("status"),
-                                       F.col(x_col).cast("double").alias("_x"),
-                                       F.col(y_col).cast("double").alias("_y"))
-    ranges = df.agg(F.min("_x").alias("x0"), F.max("_x").alias("x1"),
-                    F.min("_y").alias("y0"), F.max("_y").alias("y1")).withColumn("_k", F.lit(1))
-    st = df.groupBy("status").agg(F.count(F.lit(1)).alias("n"),
-                                  F.stddev_samp("_x").alias("sx"), F.stddev_samp("_y").alias("sy"))
-    st = st.withColumn("hx", F.col("sx") * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 6))) \
-        .withColumn("hy", F.col("sy") * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 6))) \
-        .withColumn("_k", F.lit(1)).where((F.col("hx") > 0) & (F.col("hy") > 0))
-    params = st.join(F.broadcast(ranges), "_k")  # one row per status
-    wx = (F.col("x1") - F.col("x0")) / F.lit(grid - 1)
-    wy = (F.col("y1") - F.col("y0")) / F.lit(grid - 1)
-    binned = df.join(F.broadcast(params), "status").select(
-        "status", F.when(wx > 0, F.round((F.col("_x") - F.col("x0")) / wx)).otherwise(0)
-        .cast("int").alias("bx"),
-        F.when(wy > 0, F.round((F.col("_y") - F.col("y0")) / wy)).otherwise(0)
-        .cast("int").alias("by"))
-    cells = binned.groupBy("status", "bx", "by").agg(F.count(F.lit(1)).alias("c"))
-    pts = params.select("status", "n", "hx", "hy", "x0", "y0", wx.alias("wx"), wy.alias("wy"),
-                        F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("gx"))
-    pts = pts.withColumn("gy", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))))
-    pairs = pts.join(cells, "status")
-    ux = (F.col("gx") - F.col("bx")) * F.col("wx") / F.col("hx")
-    uy = (F.col("gy") - F.col("by")) * F.col("wy") / F.col("hy")
-    kern = F.col("c") * F.exp(-0.5 * (ux * ux + uy * uy)) / F.lit(2 * math.pi)
-    joint = pairs.groupBy("status", "n", "hx", "hy", "x0", "y0", "wx", "wy", "gx", "gy").agg(
-        F.sum(kern).alias("_k"))
-    joint = joint.select(F.lit("joint").alias("kind"), "status",
-                         (F.col("x0") + F.col("gx") * F.col("wx")).alias("x"),
-                         (F.col("y0") + F.col("gy") * F.col("wy")).alias("y"),
-                         (F.col("_k") / (F.col("n") * F.col("hx") * F.col("hy"))).alias("density"))
-    mx = profile.gaussian_kde(df, ["status"], "_x", points=grid * 4).select(
-        F.lit("x").alias("kind"), "status", "x", F.lit(None).cast("double").alias("y"), "density")
-    my = profile.gaussian_kde(df, ["status"], "_y", points=grid * 4).select(
-        F.lit("y").alias("kind"), "status", F.lit(None).cast("double").alias("x"),
-        F.col("x").alias("y"), "density")
-    return joint.unionByName(mx).unionByName(my)
+    df = leads(spark, base_dir).select(F.col(LABEL).alias("status"), F.col(x_col).alias("x"), F.col(y_col).alias("y"))
+    none = F.lit(None).cast("double")
+    found = [lattice_density(df, "status", axes).withColumns({"kind": F.lit(kind)} | {a: none for a in "xy" if a not in axes})
+             for kind, axes in (("joint", ["x", "y"]), ("x", ["x"]), ("y", ["y"]))]
+    return functools.reduce(DataFrame.unionByName, found).select("kind", "status", "x", "y", "density")
 
 
 # ---------------------------------------------------------------- features and split

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.density import lattice_density
 from ledgerlens.plans import lead_models as M
 from ledgerlens.plans import leads as L
 from tests.conftest import assert_same_rows, rows_of_duckdb
@@ -122,3 +123,56 @@ def test_forest_search_importance_and_scores(spark, sf_dir, monkeypatch, tmp_pat
     by_class = {r["status"]: r["p"] for r in scores.join(L.leads(spark, sf_dir).select("ID", "status"), "ID")
                 .groupBy("status").agg(F.avg("probability").alias("p")).collect()}
     assert by_class[1] > by_class[0] + 0.1
+
+
+def test_cutoff_curve_equals_a_comparison_of_all_pairs(spark):
+    """Made-up scores with ties, some of them exactly at a cutoff."""
+    rng = np.random.default_rng(1)
+    p = np.concatenate([rng.integers(0, 101, 150) / 100, rng.random(50), [0.0, 1.0, 0.29, 0.57]])
+    label = (rng.random(len(p)) < p).astype(float)
+    rows = M.cutoff_curve(spark.createDataFrame(pd.DataFrame({"label": label, "probability": p}))).orderBy("cutoff_percent").collect()
+    ones, zeros = p[label == 1], p[label == 0]
+    auc = np.mean((ones[:, None] > zeros) + 0.5 * (ones[:, None] == zeros))
+    assert len(rows) == 101
+    for c, r in enumerate(rows):
+        hit = p >= c / 100
+        both = int((hit & (label == 1)).sum())
+        assert (r.cutoff_percent, r.predicted, r.true_positive) == (c, hit.sum(), both)
+        assert (r.precision, r.recall, r.false_positive_rate, r.auc) == pytest.approx(
+            (both / hit.sum(), both / len(ones), (hit.sum() - both) / len(zeros), auc))
+    one_class = M.cutoff_curve(spark.createDataFrame([(1.0, 0.5)], "label double, probability double")).orderBy("cutoff_percent").collect()
+    assert (one_class[50].recall, one_class[51].precision, one_class[0].false_positive_rate, one_class[0].auc) == (1.0, None, None, None)
+
+
+def test_cutoff_curve_of_the_forest(spark, sf_dir):
+    rows = M.lead_cutoff_curve(spark, sf_dir, trees=20).orderBy("cutoff_percent").collect()
+    test = L.assign_split(L.leads(spark, sf_dir)).where("split = 'test'").count()
+    assert rows[0].predicted == test and rows[0].recall == 1.0 and rows[0].auc > 0.5
+    assert all(a.predicted >= b.predicted and a.true_positive >= b.true_positive for a, b in zip(rows, rows[1:]))
+
+
+def lattice_sum(rows, axes):
+    """Density times the size of a cell, over all lattice points."""
+    area = np.prod([min(np.diff(sorted({round(r[a], 9) for r in rows}))) for a in axes])
+    return sum(r.density for r in rows) * area
+
+
+def test_density_of_few_and_many_rows(spark):
+    """The densities sum to 1, also if the bandwidth is small against the range; points agree with a plain kernel sum."""
+    x = np.random.default_rng(3).normal(size=(400, 2)) * [5, 0.2]
+    few = spark.createDataFrame([(0, *map(float, v)) for v in x] + [(1, 1.0, None), (1, 1.0, 2.0)], "g int, x double, y double")
+    rows = lattice_density(few, "g", ["x", "y"], per_bandwidth=8).collect()
+    assert {r.g for r in rows} == {0} and lattice_sum(rows, "xy") == pytest.approx(1, abs=1e-3)
+    h = x.std(0, ddof=1) * 400 ** (-1 / 6)
+    for r in rows[::5000]:
+        plain = np.exp(-0.5 * (((x - [r.x, r.y]) / h) ** 2).sum(1)).mean() / (2 * np.pi * h.prod())
+        assert r.density == pytest.approx(plain, abs=0.01 / (2 * np.pi * h.prod()))
+    far = spark.range(200_000).selectExpr("0 as g", "cast(if(id = 0, 1000000, id % 10) as double) as x")
+    assert lattice_sum(lattice_density(far, "g", ["x"]).collect(), "x") == pytest.approx(1, abs=1e-3)
+
+
+def test_density_of_leads(spark, sf_dir):
+    rows = L.lead_density_2d(spark, sf_dir).collect()
+    for kind, axes in (("joint", "xy"), ("x", "x"), ("y", "y")):
+        for status in (0, 1):
+            assert lattice_sum([r for r in rows if (r.kind, r.status) == (kind, status)], axes) == pytest.approx(1, abs=1e-3)
