@@ -10,6 +10,7 @@ else builds the facts of its own window only.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from ledgerlens.operators.running import running_count
 from ledgerlens.plans import pos
 from ledgerlens.session import checkpoint_root, job_folder
 from ledgerlens.sources.tables import load_table
+from ledgerlens.streaming.storage import publish
 
 DEFAULT_AS_OF = "2025-01-01"
 DEFAULT_FLOOR_DATE = "2017-11-27"
@@ -165,16 +167,21 @@ def finance_rule() -> Column:
                       & ~F.col("has_comp") & F.col("processor").isNotNull() & (F.col("card") != codes.UNKNOWN_CARD), F.lit(False))
 
 
-def write_fact_table(df: DataFrame, path: str, sort_cols: tuple[str, ...]) -> None:
-    """Full refresh: co-locate rows by order and sort them for row-group pruning."""
-    df.repartition("order_id").sortWithinPartitions(*sort_cols).write.mode("overwrite").parquet(path)
+def by_order(df: DataFrame) -> DataFrame:
+    """The layout of fact tables: an order's rows together, sorted so that scans can skip days and stores."""
+    return df.repartition("order_id").sortWithinPartitions("delivered_on", "store_id")
+
+
+def write_fact_table(df: DataFrame, path: str) -> None:
+    """Full refresh of a fact table."""
+    by_order(df).write.mode("overwrite").parquet(path)
 
 
 def pos_order_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          floor_date=DEFAULT_FLOOR_DATE, employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
     """Nightly full refresh of the order-fact table; returns the stored table."""
     path = f"{out_dir or job_folder(spark, 'pos_order_facts')}/order_facts"
-    write_fact_table(order_facts(spark, base_dir, floor_date, employee_code), path, ("delivered_on", "store_id"))
+    write_fact_table(order_facts(spark, base_dir, floor_date, employee_code), path)
     return spark.read.parquet(path)
 
 
@@ -233,7 +240,7 @@ def pos_line_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None
     """Full refresh of the line-fact table, from order facts stored beside it."""
     root = out_dir or job_folder(spark, "pos_line_facts")
     facts = pos_order_facts_load(spark, base_dir, root, floor_date)
-    write_fact_table(line_facts(spark, base_dir, facts), f"{root}/line_facts", ("delivered_on", "store_id"))
+    write_fact_table(line_facts(spark, base_dir, facts), f"{root}/line_facts")
     return spark.read.parquet(f"{root}/line_facts")
 
 
@@ -247,11 +254,11 @@ def window_facts(spark: SparkSession, base_dir: str, first: dt.date, last: dt.da
     return facts.where(F.col("delivered_on").between(first, last))
 
 
-def modifiers_added(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Modifiers of lines, with the name in force when they were added."""
+def modifiers_added(spark: SparkSession, base_dir: str, lines: DataFrame) -> DataFrame:
+    """Modifiers of ``lines``, with the name in force when they were added."""
     names = resolve_versions(pos.menu(spark, base_dir, "modifier"), "id").select(
         F.col("id").alias("of_id"), F.col("name").alias("modifier"), "effective_date", "expiration_date")
-    return effective_join(pos.modifications(spark, base_dir), names, "modifier_id", "of_id", "created_at").select(
+    return effective_join(pos.modifications(spark, base_dir, lines.select("line_item_id")), names, "modifier_id", "of_id", "created_at").select(
         "line_item_id", "modifier_id", "modifier")
 
 
@@ -274,15 +281,15 @@ def use_of_unit() -> Column:
 
 
 def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                              floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None) -> DataFrame:
-    """Items and modifiers used per store and day in the month up to ``as_of``, by what became of them.
+                              floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None, from_date=None) -> DataFrame:
+    """Items and modifiers used per store and day, by what became of them.
 
-    Every unit has one use, so ``checksum``, the total less all uses, is 0 unless rows were
+    Covers deliveries from ``from_date`` (default: a month before) to ``as_of``. Every unit has one use, so ``checksum``, the total less all uses, is 0 unless rows were
     lost or counted twice.
     """
     last = day(as_of)
     month_before = (last.replace(day=1) - dt.timedelta(days=1))
-    first = month_before.replace(day=min(last.day, month_before.day))
+    first = month_before.replace(day=min(last.day, month_before.day)) if from_date is None else day(from_date)
     facts = window_facts(spark, base_dir, first, last, floor_date, facts).where("status = 'delivered to customer'")
     # Three branches read these facts; writing them once keeps the joins from being repeated.
     checkpoint_root(spark)
@@ -293,18 +300,41 @@ def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_
         "order_id").withColumn("use", use_of_unit())
     place = ["delivered_on", "store_id", "store"]
     items = units.select(*place, F.lit("item").alias("kind"), F.col("item_id").alias("id"), F.col("item").alias("name"), "category", "use")
-    modifiers = units.join(modifiers_added(spark, base_dir), "line_item_id").select(
+    modifiers = units.join(modifiers_added(spark, base_dir, units), "line_item_id").select(
         *place, F.lit("modifier").alias("kind"), F.col("modifier_id").alias("id"), F.col("modifier").alias("name"), "category", "use")
     counts = items.unionByName(modifiers).groupBy(*place, "kind", "id", "name", "category").agg(
         F.count("*").alias("used"), *[F.count_if(F.col("use") == u).alias(u) for u in USES])
     return counts.withColumn("checksum", F.col("used") - sum((F.col(u) for u in USES), F.lit(0)))
 
 
+def pos_reporting_run(spark: SparkSession, base_dir: str, from_date="2024-12-02", to_date=DEFAULT_AS_OF, as_of=DEFAULT_AS_OF,
+                      floor_date=DEFAULT_FLOOR_DATE, out_dir: str | None = None) -> DataFrame:
+    """The nightly run: store order and line facts, publish the reports made from them, and sum up each table.
+
+    Consumption and orders cover deliveries from ``from_date`` to ``to_date``, refunds the month of the day
+    before ``as_of``. Each table below ``out_dir`` is replaced whole once its new rows are complete; read it with
+    ``published``. Returns the tables' rows and control totals in currency (consumption: in units).
+    """
+    root = out_dir or job_folder(spark, "pos_reporting")
+    facts = publish(by_order(order_facts(spark, base_dir, floor_date)), f"{root}/order_facts")
+    totals = {"order_facts": (facts, "charged")}
+    for name, rows, total in (
+            ("line_facts", by_order(line_facts(spark, base_dir, facts)), "net_sales"),
+            ("consumption", item_modifier_consumption(spark, base_dir, to_date, floor_date, facts, from_date), "used"),
+            ("order_report", trailing_order_listing(spark, base_dir, to_date, floor_date=floor_date, facts=facts, from_date=from_date), "charged"),
+            ("refund_report", monthly_refund_listing(spark, base_dir, as_of, floor_date, facts), "refunded")):
+        totals[name] = (publish(rows, f"{root}/{name}"), total)
+    return functools.reduce(DataFrame.unionByName, [
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"), F.coalesce(F.sum(total), F.lit(0)).cast(MONEY).alias("control_total"))
+        for name, (rows, total) in totals.items()])
+
+
 def trailing_order_listing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, days: int = 30,
-                           floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None) -> DataFrame:
-    """Orders delivered in the ``days`` up to ``as_of``, newest first."""
+                           floor_date=DEFAULT_FLOOR_DATE, facts: DataFrame | None = None, from_date=None) -> DataFrame:
+    """Orders delivered from ``from_date`` (default: ``days`` before) to ``as_of``, newest first."""
     last = day(as_of)
-    found = window_facts(spark, base_dir, last - dt.timedelta(days=days), last, floor_date, facts)
+    first = last - dt.timedelta(days=days) if from_date is None else day(from_date)
+    found = window_facts(spark, base_dir, first, last, floor_date, facts)
     kind = F.when(F.col("channel") == "delivery", "delivery").otherwise("dine-in")
     return found.select(
         "order_id", "ordered_at", "served_at", "delivered_at", "delivered_on", "store_id", "store", "city", "status", "channel",

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import pos, pos_facts as pf
+from ledgerlens.streaming.storage import published
 from tests.conftest import assert_same_rows
 
 
@@ -80,3 +81,25 @@ def test_finance_rule(spark):
     rows = [good, *[(*good[:i], bad, *good[i + 1:]) for i, bad in enumerate(("scheduled", 0, True, True, None, "unknown"))], (*good[:5], None)]
     df = spark.createDataFrame(rows, "status string, charged int, by_employee boolean, has_comp boolean, processor string, card string")
     assert [r[0] for r in df.select(pf.finance_rule()).collect()] == [True] + [False] * 7
+
+
+def test_reporting_run(spark, sf_dir, tmp_path):
+    """Totals agree with the stored tables and the jobs on their own; a second run changes nothing."""
+    first, second = ({r.table_name: (r.rows, r.control_total) for r in pf.pos_reporting_run(spark, sf_dir, out_dir=str(tmp_path)).collect()} for _ in range(2))
+    assert first == second and len(first) == 5
+    facts, lines = (published(spark, f"{tmp_path}/{name}") for name in ("order_facts", "line_facts"))
+    assert dict(facts.dtypes) == pf.ORDER_FACTS and dict(lines.dtypes) == pf.LINE_FACTS
+    assert first["order_facts"] == (facts.count(), facts.agg(F.sum("charged")).first()[0])
+    assert first["line_facts"][1] == facts.agg(F.sum("net_sales")).first()[0]
+    in_range = facts.where("delivered_on between '2024-12-02' and '2025-01-01'")
+    assert first["order_report"] == (in_range.count(), in_range.agg(F.sum("charged")).first()[0])
+    refunds = pf.refund_listing_core(spark, sf_dir).join(facts, "order_id", "left_semi")
+    assert first["refund_report"] == (refunds.count(), refunds.agg(F.sum("total_refund_amount")).first()[0])
+    used = published(spark, f"{tmp_path}/consumption")
+    assert first["consumption"] == (used.count(), used.agg(F.sum("used")).first()[0])
+    assert used.agg(F.min("delivered_on")).first()[0] >= dt.date(2024, 12, 2)
+
+
+def test_reporting_run_without_deliveries(spark, sf_dir):
+    rows = {r.table_name: (r.rows, r.control_total) for r in pf.pos_reporting_run(spark, sf_dir, "2030-01-01", "2030-02-01", "2030-02-01").collect()}
+    assert rows["consumption"] == rows["order_report"] == rows["refund_report"] == (0, 0)
