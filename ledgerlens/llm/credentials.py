@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,30 +122,38 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
                   F.aggregate(matched, start, step, lambda s: s["spans"])).otherwise(none)
 
 
+# Letters from rare to frequent; everything else is rarer.
+FREQUENCY = "zqxjkvbpygfwmucldrhsnioate"
+
+
+def covering(clause: Clause) -> frozenset[str]:
+    """Few trigrams, of which each alternative of ``clause`` holds at least one.
+
+    Takes the trigram that most of the alternatives left share, and the rarest letters of equals.
+    """
+    left, chosen = set(clause), set()
+    while left:
+        chosen.add(min(frozenset().union(*left), key=lambda g: (-sum(g in grams for grams in left), sum(map(FREQUENCY.find, g)), g)))
+        left = {grams for grams in left if not grams & chosen}
+    return frozenset(chosen)
+
+
 def candidates(texts: DataFrame, queries: dict[str, set[Clause]]) -> DataFrame:
     """The keys of ``texts`` whose trigrams satisfy a query, and the ``kinds`` of these.
 
-    The inverted index holds the queries' trigrams only: a posting is a trigram and the
-    key of a text that has it. The postings of a key meet in one row, where each query is
-    evaluated.
+    The inverted index holds few trigrams that cover the queries' clauses. Each has a column that marks the
+    texts in its posting list. For each query, the lists of a clause are united and those of its clauses
+    intersected. Texts are put into lower case and read once for all trigrams.
     """
-    wanted = sorted({g for q in queries.values() for clause in q for every in clause for g in every})
+    needed = {kind: [covering(clause) for clause in query] for kind, query in queries.items()}
     low = F.lower("text")
-    postings = texts.select("key", F.explode(F.filter(F.array(*[
-        F.when(low.contains(g), F.lit(g)) for g in wanted]), lambda g: g.isNotNull())).alias("gram")).distinct()
-    grams = postings.groupBy("key").agg(F.collect_set("gram").alias("grams"))
-
-    def met(query: set[Clause]) -> Column:
-        every = F.lit(True)
-        for clause in query:
-            some = F.lit(False)
-            for needed in clause:
-                some |= F.size(F.array_intersect("grams", F.array(*map(F.lit, sorted(needed))))) == len(needed)
-            every &= some
-        return every
-
-    kinds = F.filter(F.array(*[F.when(met(q), F.lit(k)) for k, q in queries.items()]), lambda k: k.isNotNull())
-    return grams.select("key", kinds.alias("kinds")).where(F.size("kinds") > 0)
+    grams = sorted({g for clauses in needed.values() for some in clauses for g in some})
+    index = texts.select("key", *[low.contains(g).alias(f"has {g}") for g in grams]).groupBy("key").agg(
+        *[F.bool_or(F.col(f"`has {g}`")).alias(f"has {g}") for g in grams])
+    met = {kind: reduce(Column.__and__, [reduce(Column.__or__, [F.col(f"`has {g}`") for g in sorted(some)]) for some in clauses])
+           for kind, clauses in needed.items()}
+    return index.where(reduce(Column.__or__, met.values())).select(
+        "key", F.array_compact(F.array(*[F.when(m, F.lit(kind)) for kind, m in met.items()])).alias("kinds"))
 
 
 def find_credentials(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from ledgerlens.llm.credentials import BASE_RULES, MORE_RULES, Rule, find_credentials, trigram_query
+from ledgerlens.llm.credentials import BASE_RULES, MORE_RULES, Rule, covering, find_credentials, trigram_query
 
 
 def plain(text, rules):
@@ -37,3 +37,5 @@ def test_every_match_meets_its_trigram_query():
         if rule.kind in samples:
             text = samples[rule.kind].lower()
             assert all(any(all(g in text for g in grams) for grams in clause) for clause in query)
+        assert all(grams & covering(clause) for clause in query for grams in clause)
+    assert len({g for rule in BASE_RULES + MORE_RULES for clause in trigram_query(rule.pattern) for g in covering(clause)}) < 20
