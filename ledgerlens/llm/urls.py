@@ -44,29 +44,44 @@ def domain_of(host: Column, two_label: tuple[str, ...] = TWO_LABEL_SUFFIXES) ->
                   F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
 
 
-def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
+def page_outcomes(pages: DataFrame, min_words: int = 50, min_different: float = 0.2) -> DataFrame:
+    """``page_id`` and ``bad`` of the rows of ``pages`` that have html.
+
+    A page is bad if its visible text has under ``min_words`` words, or if under the share ``min_different`` of
+    them are different: pages without content, and pages stuffed with a few phrases.
+    """
+    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    words = F.filter(F.split(F.lower(F.regexp_replace("html", hidden, " ")), r"\s+"), lambda w: w != "")
+    counts = pages.where("html is not null").select("page_id", F.transform(F.array(words), lambda w: F.struct(
+        F.size(w).alias("n"), F.size(F.array_distinct(w)).alias("different")))[0].alias("words"))
+    thin = (F.col("words.n") < min_words) | (F.col("words.different") < min_different * F.col("words.n"))
+    return counts.select("page_id", thin.cast("int").alias("bad"))
+
+
+def _shrunk(groups: DataFrame, prior: Column, limits: tuple[float, float]) -> DataFrame:
     """Add ``strength`` and ``mean`` to groups with ``n`` outcomes, ``bad`` of them bad.
 
     ``strength`` is the weight, in outcomes, of the beta prior whose mean is ``prior``.
     It follows from how far the groups' rates spread beyond what binomial sampling
-    alone gives (method of moments), and is kept between 2 and 1000.
+    alone gives (method of moments), and is kept within ``limits``.
     """
     p = F.greatest(F.least(prior, F.lit(1 - 1e-6)), F.lit(1e-6))
     row = groups.agg(
         F.sum(F.pow(F.col("bad") - F.col("n") * p, 2) / (p * (1 - p)) - F.col("n")).alias("over"),
         F.sum(F.col("n") * (F.col("n") - 1.0)).alias("pairs")).first()
     spread = (row.over or 0.0) / row.pairs if row.pairs else 0.0
-    strength = min(1000.0, max(2.0, 1 / spread - 1)) if spread > 0 else 1000.0
+    strength = min(limits[1], max(limits[0], 1 / spread - 1)) if spread > 0 else limits[1]
     return groups.withColumn("strength", F.lit(strength)).withColumn(
         "mean", (F.col("bad") + strength * p) / (F.col("n") + strength))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, limits: tuple[float, float] = (2.0, 1000.0)) -> DataFrame:
     """Beta posterior of each host's share of bad pages.
 
     ``outcomes`` has ``host`` and ``bad`` (0 or 1), one row per labelled page. A host's
     prior is its registered domain's posterior, a domain's is its suffix's, and a
-    suffix's is the overall share. Returns ``host``, ``n``, ``mean`` and ``sd``. Only the
+    suffix's is the overall share. A prior weighs as much as at least and at most ``limits`` outcomes: so few
+    outcomes can't outweigh it, and many do even where groups hardly differ. Returns ``host``, ``n``, ``mean`` and ``sd``. Only the
     spread of each level passes through Spark's driver, as two numbers.
     """
     hosts = stored(outcomes.groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
@@ -75,10 +90,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = hosts.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total = hosts.agg(F.sum("bad") / F.sum("n")).first()[0] or 0.0
-    by_suffix = _shrunk(suffixes, F.lit(total)).select("suffix", F.col("mean").alias("prior"))
-    by_domain = _shrunk(domains.join(by_suffix, "suffix"), F.col("prior")).select(
+    by_suffix = _shrunk(suffixes, F.lit(total), limits).select("suffix", F.col("mean").alias("prior"))
+    by_domain = _shrunk(domains.join(by_suffix, "suffix"), F.col("prior"), limits).select(
         "domain", F.col("mean").alias("prior"))
-    posterior = _shrunk(hosts.join(by_domain, "domain"), F.col("prior"))
+    posterior = _shrunk(hosts.join(by_domain, "domain"), F.col("prior"), limits)
     m = F.col("mean")
     return posterior.select("host", "n", "mean", F.sqrt(
         m * (1 - m) / (F.col("n") + F.col("strength") + 1)).alias("sd"))
@@ -123,12 +138,6 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=RULES, max_bad: flo
 
 
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Allow or block every page; a page labelled toxic or of low quality counts as bad.
-
-    ``labels`` names the labelled item ``doc_id``, which for a page is its ``page_id``.
-    """
+    """Allow or block every page by rule, else by what its host's pages are like."""
     pages = spark.read.parquet(table_path(base_dir, "pages"))
-    labels = spark.read.parquet(table_path(base_dir, "labels")).select(
-        F.col("doc_id").alias("page_id"),
-        ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int").alias("bad"))
-    return filter_urls(pages, labels)
+    return filter_urls(pages, page_outcomes(pages))
