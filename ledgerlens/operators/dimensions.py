@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.store import stored
+
 # Sides whose planned size is at most this many bytes are shipped to every task;
 # larger ones are joined by shuffle (AQE may still switch to a broadcast at run time
 # once it has measured the shuffled side).
@@ -90,17 +92,11 @@ def resolve_versions(versions: DataFrame, key: str, pick: str = "version_id",
                        F.col("_t").alias(effective), F.col("_next").alias(expiration))
 
 
-# Per-group result tables (one row per group) up to this many rows are broadcast.
-FEW_ROWS = 100_000
-
-
-def broadcast_if_few(df: DataFrame, max_rows: int = FEW_ROWS) -> DataFrame:
-    """Cache a small per-group table, count it, and broadcast it when it is few rows.
+def broadcast_if_few(df: DataFrame) -> DataFrame:
+    """Store a per-group table, and broadcast it if its files are small.
 
     Joining raw rows to per-group statistics by shuffle would send every row of a hot
-    group to one task; a broadcast keeps the raw side where it is. Beyond
-    ``max_rows`` groups the shuffle join is kept (and no group can then be large
-    relative to the table).
+    group to one task; a broadcast keeps the raw side where it is. With too many groups for
+    that, none is likely to be large, and the join is left to the optimizer.
     """
-    cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    return bounded_broadcast(stored(df, "groups"))

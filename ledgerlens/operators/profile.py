@@ -118,8 +118,10 @@ def _histogram(data: DataFrame, stats: DataFrame, g: list[str], bins_col) -> Dat
                 F.col("_bins") - 1)).cast("int")
     tagged = join_null_safe(data, stats, g, "inner").withColumn("bin", idx)
     counts = tagged.groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count"))
+    many = F.ceil(F.sqrt("_bins")).cast("int")  # in two steps: an outlier can make bins very many
     grid = stats.select(*g, "_mn", "width",
-                        F.explode(F.sequence(F.lit(0), F.col("_bins") - 1)).alias("bin"))
+                        F.explode(F.sequence(F.lit(0), F.col("_bins") - 1, many)).alias("_from"), "_bins")
+    grid = grid.withColumn("bin", F.explode(F.sequence("_from", F.least(F.col("_from") + many, F.col("_bins")) - 1))).drop("_from", "_bins")
     out = join_null_safe(grid, counts, [*g, "bin"], "left")
     return out.select(*g, "bin", (F.col("_mn") + F.col("bin") * F.col("width")).alias("lower"),
                       (F.col("_mn") + (F.col("bin") + 1) * F.col("width")).alias("upper"),
@@ -152,8 +154,8 @@ def gaussian_kde(df: DataFrame, group_cols: list[str], value_col: str,
     grid = grid.withColumn("x", F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo"))
                            / F.lit(points - 1))
     distinct = data.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    pairs = join_null_safe(grid.select(*g, "point", "x", "_n", "bandwidth"), distinct, g,
-                           "inner")
+    # Broadcast, the grid leaves the values of a large group where they are.
+    pairs = join_null_safe(broadcast_if_few(grid.select(*g, "point", "x", "_n", "bandwidth")), distinct, g, "inner")
     u = (F.col("x") - F.col("_v")) / F.col("bandwidth")
     kern = F.col("_c") * F.exp(-0.5 * u * u) / F.lit(math.sqrt(2 * math.pi))
     dens = pairs.groupBy(*g, "point", "x", "_n", "bandwidth").agg(F.sum(kern).alias("_k"))

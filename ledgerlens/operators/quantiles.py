@@ -27,11 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.dimensions import broadcast_if_few
-from ledgerlens.session import checkpoint_root
 
 DEFAULT_BUCKETS = 1 << 16
 FINAL_ROWS = 1 << 20
-MAX_REFINEMENTS = 8
 
 
 def _on(left: str, right: str, cols: list[str]) -> list[Column]:
@@ -66,7 +64,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
     answered: list[DataFrame] = []
     small: list[DataFrame] = []
     open_ranks = broadcast_if_few(targets)
-    for _ in range(MAX_REFINEMENTS):
+    while True:  # a pass cuts every open range into buckets, so they end with one value at the latest
         ranges = broadcast_if_few(open_ranks.select(*g, "_lo", "_hi").dropDuplicates())
         d, r = data.alias("d"), ranges.alias("r")
         inside = d.join(r, _on("d", "r", g) + [F.col("d._v") >= F.col("r._lo"),
@@ -92,8 +90,7 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
             F.col("b._c").alias("_c"))
         # One row per open rank: store it once so the answered, small and still-open
         # parts below (and later passes) read it instead of re-running this pass's scan.
-        checkpoint_root(df.sparkSession)
-        located = broadcast_if_few(located.checkpoint(eager=True))
+        located = broadcast_if_few(located)
         answered.append(located.where(F.col("_lo") == F.col("_hi"))
                         .select(*keep, F.col("_lo").alias("_val")))
         pending = located.where(F.col("_lo") != F.col("_hi"))
@@ -102,8 +99,6 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str,
         if open_ranks.isEmpty():
             break
         open_ranks = broadcast_if_few(open_ranks)
-    else:
-        small.append(open_ranks)
 
     # Exact order statistic inside each remaining small range.
     last = small[0]

@@ -219,7 +219,7 @@ def items_of_orders(spark: SparkSession, base_dir: str, facts: DataFrame, restri
         "net_sales", cents_to_money(pos.net_sales_cents(F.col("channel"), F.col("is_refunded"), F.col("gross_total"), F.col("line_item_total"))))
 
 
-def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = None, chunk_unit: str = "day") -> DataFrame:
+def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = None) -> DataFrame:
     """One row per line of the orders in ``facts``, with the order's survey answers.
 
     ``nth_of_account`` counts the account's lines so far, in order of time, without those that
@@ -232,7 +232,7 @@ def line_facts(spark: SparkSession, base_dir: str, facts: DataFrame | None = Non
         F.col("ordering_exp_score").alias("ordering_score"), F.col("store_exp_score").alias("store_score"))
     lines = items_of_orders(spark, base_dir, facts).join(orders, "order_id")
     return typed(running_count(lines, "account", ["at", "line_item_id"], F.col("repeats_order").isNull(), "nth_of_account",
-                               pos.chunk_of(F.col("at"), chunk_unit)), LINE_FACTS)
+                               pos.chunk_of(F.col("at"), F.col("account"))), LINE_FACTS)
 
 
 def pos_line_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -32,12 +32,6 @@ REFERENCE_RULES = [
 SMALL_REFERENCES = {"menu_versions"}
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """Copies beyond the first of each distinct row (one-row frame)."""
-    per = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return per.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("rows"))
-
-
 def pos_raw_ingest_validation(spark: SparkSession, base_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     out = out_dir or job_folder(spark, "pos_raw_ingest")
@@ -46,9 +40,9 @@ def pos_raw_ingest_validation(spark: SparkSession, base_dir: str,
         df.dropDuplicates().write.mode("overwrite").parquet(f"{out}/clean/{t}")
     clean = {t: spark.read.parquet(f"{out}/clean/{t}") for t in RAW_TABLES}
 
-    counts = [duplicate_rows(df).select(F.lit(t).alias("table_name"),
-                                        F.lit("exact_duplicate").alias("reason"), "rows")
-              for t, df in raw.items()]
+    # Row counts come from the files' footers, so that each table is shuffled once.
+    counts = [clean[t].agg((F.lit(raw[t].count()) - F.count("*")).alias("rows")).select(
+        F.lit(t).alias("table_name"), F.lit("exact_duplicate").alias("reason"), "rows") for t in RAW_TABLES]
     for table, reason, col, ref, ref_col in REFERENCE_RULES:
         keys = clean[ref].select(F.col(ref_col).alias("_k")).distinct()
         if ref in SMALL_REFERENCES:
