@@ -43,6 +43,36 @@ def test_values_that_do_not_fit_cost_only_their_own_windows(spark):
     assert row.changed and row.coverage == 1 - mixed / (len(words) - 4)
 
 
+def test_values_are_compared_behind_words_put_in_but_not_from_copy_to_copy(spark):
+    item = "There were 5 birds on the roof and 5 cats under it while 8 dogs slept in the yard behind the old house"
+    two_values = item.replace("5 birds", "6 birds").replace("5 cats", "7 cats")
+    longer = two_values.replace("roof and", "roof today and")
+    copies = " ".join(item.replace("5", n) for n in ("6", "7"))
+    docs = spark.createDataFrame(list(enumerate([two_values, longer, copies])), "doc_id long, text string")
+    found = {r.doc_id: r.coverage for r in find_benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"), least=0.1).collect()}
+    assert found[1] <= found[0] < 1 and found[2] == 1
+
+
+def test_phrases_that_an_item_repeats_do_not_confuse_its_values(spark):
+    item = "Tom has 12 apples in the box and 7 apples in the box and 3 apples in the box so how many are there"
+    text = item.replace("12", "31").replace("7", "9").replace("3 apples", "4 apples")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row, = find_benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert row.changed and row.coverage == 1
+
+
+def test_all_texts_of_an_item_are_searched(spark):
+    items = spark.createDataFrame([(1, QUESTION), (1, ITEMS[1][1]), (1, QUESTION)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, QUESTION), (2, ITEMS[1][1]), (3, f"{QUESTION} {ITEMS[1][1]}"), (4, FILL)], "doc_id long, text string")
+    assert sorted(tuple(r) for r in find_benchmark_leaks(docs, items).collect()) == [(i, 1, 1.0, False) for i in (1, 2, 3)]
+
+
+def test_an_item_in_a_very_long_text(spark):
+    other = QUESTION.replace("12", "31")
+    docs = spark.createDataFrame([(1, FILL * 4000 + other + FILL * 4000), (2, FILL * 8000)], "doc_id long, text string")
+    assert [r.doc_id for r in find_benchmark_leaks(docs, spark.createDataFrame(ITEMS, "item_id long, text string")).collect()] == [1]
+
+
 def test_many_copies_and_empty_tables(spark):
     assert len(leaks(spark, [QUESTION] * 50 + [FILL] * 50)) == 50
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
