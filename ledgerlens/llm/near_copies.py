@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 WORDS = 5
 BATCH = 1 << 17
 SLOTS = 1 << 24
+# Sets of up to SMALL shingles may be listed under subsets; their texts rarely have more than SHORT bytes.
+SMALL, SHORT = 100, 2_000
 
 
 def shingles(texts: pa.Array, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -184,14 +186,34 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent:
         100 * both >= percent * (F.size("items_a") + F.size("items_b") - both)).select("a", "b"), "links")
 
 
-def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_frequent: int = 1_000_000) -> DataFrame:
+def mean_list_length(texts: DataFrame, levels: Callable[[], np.ndarray], percent: int) -> float:
+    """How many different sets are listed where an element of a small set's prefix is, itself included.
+
+    All texts of up to ``SHORT`` bytes are counted.
+    """
+    def prefixes(batches):
+        table = levels()
+        for batch in batches:
+            found = [(set_key(s), keys_of(s, table, percent, 0)[0]) for s in shingles(batch["text"]) if len(s) <= SMALL]
+            if found:
+                keys, items = zip(*found)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(items)), pa.array(np.repeat(np.array(keys), [len(i) for i in items]))],
+                                                 ["key", "set_key"])
+
+    lists = (texts.where(F.octet_length("text") <= SHORT).select("text").mapInArrow(prefixes, "key long, set_key long")
+             .distinct().groupBy("key").count())
+    return lists.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1.0
+
+
+def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_frequent: int = 1_000_000, part: int = 2_000) -> DataFrame:
     """``text_key``, ``n_shingles`` and ``component`` of each different text.
 
     Texts with the same set of shingles stand for one set. Sets are listed under the keys
     of ``keys_of``, so that any two similar sets meet under a key. There each set is first
     compared with one pivot, the most central of its list. Only sets that this leaves in different
     components are then compared with each other. So a large group of copies costs about one
-    comparison per copy, and no link between components is missed.
+    comparison per copy, and no link between components is missed. Lists of more than ``part`` sets are compared
+    in parts, which are tasks of their own.
 
     What two sets have in common begins at the first key that they share. So that key must stand
     early enough in both orders, and earlier still in the smaller set's. This keeps sets apart that
@@ -205,11 +227,11 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
     known = stored(texts.mapInArrow(described, "text_key long, set_key long, n_shingles long, bits array<long>")
                    .dropDuplicates(["text_key"]), "texts")
     sets = stored(known.where("n_shingles > 0").dropDuplicates(["set_key"]), "sets")
-    sizes = {r.n_shingles: r["count"] for r in sets.where("n_shingles <= 100").groupBy("n_shingles").count().collect()}
-    boundary = cost_boundary(sizes, 1.0, percent)
+    sizes = {r.n_shingles: r["count"] for r in sets.where(F.col("n_shingles") <= SMALL).groupBy("n_shingles").count().collect()}
     frequent = (texts.where(F.pmod("text_key", F.lit(sample)) == 0).mapInArrow(counted, "item long, n long")
                 .groupBy("item").agg(F.sum("n").alias("n")).where("n > 2").orderBy(F.desc("n"), "item").limit(most_frequent).toArrow())
     shared = texts.sparkSession.sparkContext.broadcast((frequent["item"].to_numpy(), frequent["n"].to_numpy()))
+    boundary = cost_boundary(sizes, mean_list_length(texts, lambda: frequency_levels(*shared.value), percent), percent)
 
     def listed(batches):
         levels = frequency_levels(*shared.value)
@@ -236,14 +258,15 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
 
     placed = stored(lists.join(group.select(F.col("node").alias("set_key"), "component"), "set_key", "left").select(
         "key", "set_key", "at", "size", F.coalesce("component", "set_key").alias("component")), "placed")
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("key")
-    rest = placed.join(open_keys, "key", "left_semi")
-    x = rest.alias("x")
-    y = rest.where((100 + percent) * (F.col("size") - F.col("at")) >= 2 * percent * F.col("size")).alias("y")
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where(
+        "low != high").select("key", F.ceil(F.col("n") / part).alias("parts"))
+    rest = placed.join(open_keys, "key")
+    x = rest.withColumn("part", F.pmod("set_key", "parts")).alias("x")
+    y = (rest.where((100 + percent) * (F.col("size") - F.col("at")) >= 2 * percent * F.col("size"))
+         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("y"))
     smaller = F.struct("y.size", "y.set_key") < F.struct("x.size", "x.set_key")
     in_common = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
-    second = x.join(y, (F.col("x.key") == F.col("y.key")) & smaller & (F.col("x.component") != F.col("y.component"))
+    second = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part")) & smaller & (F.col("x.component") != F.col("y.component"))
                     & ((100 + percent) * in_common >= percent * (F.col("x.size") + F.col("y.size")))).select(
         F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b")).distinct().join(
         first, ["a", "b"], "left_anti")

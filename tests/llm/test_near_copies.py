@@ -4,7 +4,7 @@ import random
 import re
 from itertools import combinations
 
-from ledgerlens.llm.near_copies import bits_apart, cost_boundary, drop_near_copies, frequency_levels, keys_of, link_near_copies, parity, set_key
+from ledgerlens.llm.near_copies import bits_apart, cost_boundary, drop_near_copies, frequency_levels, keys_of, link_near_copies, mean_list_length, parity, set_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,6 +48,25 @@ def test_links_are_those_of_all_pairs(spark):
     assert found == brute_force(rows)
 
 
+def test_long_lists_are_compared_in_parts(spark):
+    words = "in short all of our shops are closed today because of".split()
+    rows = [(i, " ".join([*words, f"a{i % 25}", f"b{i % 7}", *(f"c{i // 9}x{k}" for k in range(i % 4))])) for i in range(150)]
+    found = link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), sample=1, part=3).collect()
+    assert sorted(tuple(r) for r in found) == brute_force(rows)
+
+
+def test_lists_are_measured_by_different_sets(spark):
+    import numpy as np
+
+    def measured(*texts):
+        docs = spark.createDataFrame([(t,) for t in texts], "text string")
+        return mean_list_length(docs, lambda: np.zeros(1 << 24, np.uint8), 75)
+
+    assert measured() == measured("", "a b c d e", "A b c d e", "v w x y z") == 1
+    # Prefixes of five shingles have two, in the order of their hashes; those of three sets that share four are alike but for the own one.
+    assert 1 < measured(*(f"a b c d e f g h {i}" for i in range(3))) <= 3
+
+
 def test_stored_documents_are_linked_as_by_all_pairs(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 300").select("doc_id", "text")
     found = sorted(tuple(r) for r in link_near_copies(docs).collect())
