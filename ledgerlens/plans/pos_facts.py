@@ -20,8 +20,9 @@ from ledgerlens.functions.clocks import as_column, daypart, month_of_date, utc_t
 from ledgerlens.functions.money import cents_to_money
 from ledgerlens.operators.dimensions import effective_join, first_by_order, resolve_versions
 from ledgerlens.operators.running import running_count
+from ledgerlens.operators.store import stored
 from ledgerlens.plans import pos
-from ledgerlens.session import checkpoint_root, job_folder
+from ledgerlens.session import job_folder
 from ledgerlens.sources.tables import load_table
 from ledgerlens.streaming.storage import publish
 
@@ -128,9 +129,9 @@ def order_facts(spark: SparkSession, base_dir: str, floor_date=DEFAULT_FLOOR_DAT
     repeats = pos.reorder_rollup(pos.repeating_lines(spark, base_dir)).withColumnRenamed("order_id", "id")
     facts = (pos.with_order_channel(orders, pos.delivery_flags(spark, base_dir, employee_code))
              .withColumns(pos.fulfillment_columns()).withColumn("spread", spread.cast("bigint"))
-             .join(cards, ["user_id", "spread"], "left")
-             .join(line_money(spark, base_dir, kept), "id", "left").join(refunds, "id", "left").join(repeats, "id", "left")
-             .join(promo_of_order(spark, base_dir, employee_code), ["id", "user_id"], "left"))
+             # Joins by the order's id come last: they share one shuffle, and earlier ones move fewer columns.
+             .join(cards, ["user_id", "spread"], "left").join(promo_of_order(spark, base_dir, employee_code), ["id", "user_id"], "left")
+             .join(line_money(spark, base_dir, kept), "id", "left").join(refunds, "id", "left").join(repeats, "id", "left"))
 
     def cents(name: str) -> Column:
         return F.coalesce(name, F.lit(0))
@@ -167,21 +168,21 @@ def finance_rule() -> Column:
                       & ~F.col("has_comp") & F.col("processor").isNotNull() & (F.col("card") != codes.UNKNOWN_CARD), F.lit(False))
 
 
-def by_order(df: DataFrame) -> DataFrame:
-    """The layout of fact tables: an order's rows together, sorted so that scans can skip days and stores."""
-    return df.repartition("order_id").sortWithinPartitions("delivered_on", "store_id")
+def by_day(df: DataFrame) -> DataFrame:
+    """The layout of fact tables: files sorted so that scans can skip days and stores."""
+    return df.sortWithinPartitions("delivered_on", "store_id")
 
 
 def write_fact_table(df: DataFrame, path: str) -> None:
     """Full refresh of a fact table."""
-    by_order(df).write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path)
 
 
 def pos_order_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          floor_date=DEFAULT_FLOOR_DATE, employee_code: str = pos.EMPLOYEE_CODE) -> DataFrame:
     """Nightly full refresh of the order-fact table; returns the stored table."""
     path = f"{out_dir or job_folder(spark, 'pos_order_facts')}/order_facts"
-    write_fact_table(order_facts(spark, base_dir, floor_date, employee_code), path)
+    write_fact_table(by_day(order_facts(spark, base_dir, floor_date, employee_code)), path)
     return spark.read.parquet(path)
 
 
@@ -240,7 +241,7 @@ def pos_line_facts_load(spark: SparkSession, base_dir: str, out_dir: str | None
     """Full refresh of the line-fact table, from order facts stored beside it."""
     root = out_dir or job_folder(spark, "pos_line_facts")
     facts = pos_order_facts_load(spark, base_dir, root, floor_date)
-    write_fact_table(line_facts(spark, base_dir, facts), f"{root}/line_facts")
+    write_fact_table(by_day(line_facts(spark, base_dir, facts)), f"{root}/line_facts")
     return spark.read.parquet(f"{root}/line_facts")
 
 
@@ -292,8 +293,8 @@ def item_modifier_consumption(spark: SparkSession, base_dir: str, as_of=DEFAULT_
     first = month_before.replace(day=min(last.day, month_before.day)) if from_date is None else day(from_date)
     facts = window_facts(spark, base_dir, first, last, floor_date, facts).where("status = 'delivered to customer'")
     # Three branches read these facts; writing them once keeps the joins from being repeated.
-    checkpoint_root(spark)
-    facts = facts.checkpoint()
+    facts = stored(facts.select("order_id", "store_id", "store", "delivered_on", "account", "charged", "channel", "promo", "promo_paid",
+                                "is_test", "by_employee"), "consumption-orders")
     units = items_of_orders(spark, base_dir, facts, restrict=True).select(
         "order_id", "line_item_id", "item_id", "item", "category", "repeats_order", "is_comped").join(
         facts.select("order_id", "store_id", "store", "delivered_on", "charged", "channel", "promo", "promo_paid", "is_test", "by_employee"),
@@ -316,10 +317,10 @@ def pos_reporting_run(spark: SparkSession, base_dir: str, from_date="2024-12-02"
     ``published``. Returns the tables' rows and control totals in currency (consumption: in units).
     """
     root = out_dir or job_folder(spark, "pos_reporting")
-    facts = publish(by_order(order_facts(spark, base_dir, floor_date)), f"{root}/order_facts")
+    facts = publish(by_day(order_facts(spark, base_dir, floor_date)), f"{root}/order_facts")
     totals = {"order_facts": (facts, "charged")}
     for name, rows, total in (
-            ("line_facts", by_order(line_facts(spark, base_dir, facts)), "net_sales"),
+            ("line_facts", by_day(line_facts(spark, base_dir, facts)), "net_sales"),
             ("consumption", item_modifier_consumption(spark, base_dir, to_date, floor_date, facts, from_date), "used"),
             ("order_report", trailing_order_listing(spark, base_dir, to_date, floor_date=floor_date, facts=facts, from_date=from_date), "charged"),
             ("refund_report", monthly_refund_listing(spark, base_dir, as_of, floor_date, facts), "refunded")):

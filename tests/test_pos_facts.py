@@ -1,6 +1,7 @@
 """Order and line facts: grain, money, and reports over stored and fresh facts."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -103,3 +104,15 @@ def test_reporting_run(spark, sf_dir, tmp_path):
 def test_reporting_run_without_deliveries(spark, sf_dir):
     rows = {r.table_name: (r.rows, r.control_total) for r in pf.pos_reporting_run(spark, sf_dir, "2030-01-01", "2030-02-01", "2030-02-01").collect()}
     assert rows["consumption"] == rows["order_report"] == rows["refund_report"] == (0, 0)
+
+
+def test_order_facts_are_joined_by_order_last(spark, sf_dir):
+    """So that whole fact rows need no further shuffle, however large the promo table is."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pf.order_facts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = re.search(r"SortMergeJoin \[(.*?)\]", plan)[1]
+    assert re.fullmatch(r"id#\d+L?", keys)
