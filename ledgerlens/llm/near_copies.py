@@ -151,10 +151,10 @@ def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of a batch have each shingle."""
+    """How many texts of a batch have each shingle; shingles of one slot of the levels count together."""
     for batch in batches:
         if len(batch):
-            items, counts = np.unique(np.concatenate(list(shingles(batch["text"]))), return_counts=True)
+            items, counts = np.unique(np.concatenate(list(shingles(batch["text"]))) & (SLOTS - 1), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(items), pa.array(counts)], ["item", "n"])
 
 
@@ -205,7 +205,7 @@ def mean_list_length(texts: DataFrame, levels: Callable[[], np.ndarray], percent
     return lists.agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).first()[0] or 1.0
 
 
-def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_frequent: int = 1_000_000, part: int = 2_000) -> DataFrame:
+def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 1, most_frequent: int = 1_000_000, part: int = 2_000) -> DataFrame:
     """``text_key``, ``n_shingles`` and ``component`` of each different text.
 
     Texts with the same set of shingles stand for one set. Sets are listed under the keys
@@ -219,9 +219,9 @@ def grouped_texts(texts: DataFrame, percent: int = 75, sample: int = 8, most_fre
     early enough in both orders, and earlier still in the smaller set's. This keeps sets apart that
     share a common passage only.
 
-    The order of shingles affects the run time only. It follows the ``most_frequent`` shingles of one
-    in ``sample`` texts; this bounds what is broadcast. Texts without a word have no shingles
-    and no component.
+    The order of shingles affects the run time only. It follows the ``most_frequent`` shingles, which
+    bounds what is broadcast. They are counted in all texts, or in one of ``sample`` if that is given.
+    Texts without a word have no shingles and no component.
     """
     small_batches(texts.sparkSession)
     known = stored(texts.mapInArrow(described, "text_key long, set_key long, n_shingles long, bits array<long>")

@@ -4,6 +4,9 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
+
+from ledgerlens.llm import near_copies
 from ledgerlens.llm.near_copies import bits_apart, cost_boundary, drop_near_copies, frequency_levels, keys_of, link_near_copies, mean_list_length, parity, set_key
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +70,22 @@ def test_lists_are_measured_by_different_sets(spark):
     assert 1 < measured(*(f"a b c d e f g h {i}" for i in range(3))) <= 3
 
 
+def test_shingles_are_counted_in_all_texts(spark, monkeypatch):
+    import numpy as np
+
+    measured = []
+
+    def keep_levels(texts, levels, percent):
+        measured.append(levels())
+        return 1.0
+
+    monkeypatch.setattr(near_copies, "mean_list_length", keep_levels)
+    rows = [(i, f"all of these share it {i} {i + 1000} {i + 2000}") for i in range(60)]
+    link_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    common = next(near_copies.shingles(pa.array(["all of these share it"])))
+    assert measured[0][common & (near_copies.SLOTS - 1)].tolist() == [np.ceil(np.log2(60))]
+
+
 def test_stored_documents_are_linked_as_by_all_pairs(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").where("doc_id < 300").select("doc_id", "text")
     found = sorted(tuple(r) for r in link_near_copies(docs).collect())
