@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.hashing import mixed, part_hashes, prefix_sums
+from ledgerlens.llm.marks import bits_of, marks
 from ledgerlens.llm.store import small_batches, stored
 from ledgerlens.sources.tables import table_path
 
@@ -20,7 +21,6 @@ BLANKS = np.isin(np.arange(256), list(b" \t"))
 LONGEST = 5
 #: Phrases are mined in this order; longer ones only where all their pairs of words are frequent.
 LEVELS = ((1,), (2,), (3, 4, 5))
-SLOTS = 1 << 27
 AT_ONCE = 1 << 20
 
 
@@ -66,11 +66,6 @@ def words_of(texts: pa.Array) -> Iterator[tuple[int, Words]]:
         first = last
 
 
-def bits_of(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slot = keys.view(np.uint64) & np.uint64(SLOTS - 1)
-    return (slots[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-
-
 def phrases_of(words: Words, language: np.ndarray, lengths: tuple[int, ...], frequent: np.ndarray | None) -> Iterator[Phrases]:
     """Phrases of the given ``lengths`` within pieces; equal ones of different languages differ in hash.
 
@@ -234,15 +229,6 @@ def summarised(texts: DataFrame, lengths: tuple[int, ...], frequent, capacity: n
     return texts.select("text", "language").mapInArrow(read, SUMMARY).repartition(parts, "part").mapInArrow(merge, "key long")
 
 
-def marks(keys: DataFrame, before: np.ndarray | None) -> np.ndarray:
-    """A table of ``SLOTS`` bits in which the slots of ``keys`` are set; its size is the same for any corpus."""
-    slot = F.col("key").bitwiseAND(F.lit(SLOTS - 1))
-    words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int((key & {SLOTS - 1}) & 63))")).alias("bits")).toArrow()
-    slots = np.zeros(SLOTS >> 6, np.uint64) if before is None else before.copy()
-    slots[words["word"].to_numpy()] |= words["bits"].to_numpy().view(np.uint64)
-    return slots
-
-
 def counted_phrases(texts: DataFrame, frequent) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``count`` of the phrases marked in ``frequent``, added up within tasks."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
