@@ -230,7 +230,10 @@ def summarised(texts: DataFrame, lengths: tuple[int, ...], frequent, capacity: n
 
 
 def counted_phrases(texts: DataFrame, frequent) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``count`` of the phrases marked in ``frequent``, added up within tasks."""
+    """``lang``, ``phrase``, ``words`` and ``count`` of the phrases marked in ``frequent``, added up within tasks.
+
+    A frequent phrase has a sum in most tasks. Two tasks a core, however many files there are, keep these few.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, list] = {}
 
@@ -254,7 +257,8 @@ def counted_phrases(texts: DataFrame, frequent) -> DataFrame:
                 known = {}
         yield rows()
 
-    return texts.mapInArrow(counted, "lang string, phrase string, words int, count long")
+    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(tasks).mapInArrow(counted, "lang string, phrase string, words int, count long")
 
 
 def mine_phrases(docs: DataFrame, at_least: int = 100, absorb: int = 100, top: int = 2000, parts: int = 64) -> DataFrame:

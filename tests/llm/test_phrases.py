@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerlens.llm.phrases import Summary, mine_phrases
+from ledgerlens.llm.marks import SLOTS
+from ledgerlens.llm.phrases import Summary, counted_phrases, mine_phrases
 
 SCHEMA = "doc_id long, text string, lang string, words int, n string"
 
@@ -71,3 +72,11 @@ def test_merged_summaries_keep_all_frequent_keys():
     kept = dict(zip(total.keys.tolist(), total.counts.tolist()))
     assert {k for k, n in true.items() if n >= at_least} <= set(kept)
     assert all(n <= true[k] <= n + total.lost for k, n in kept.items())
+
+
+def test_partial_sums_do_not_grow_with_the_number_of_files(spark):
+    context = spark.sparkContext
+    texts = spark.range(0, 600, numPartitions=60).selectExpr("'deep sea' AS text", "'en' AS lang", "7L AS language")
+    all_marked = context.broadcast(np.full(SLOTS >> 6, np.iinfo(np.uint64).max))
+    sums = [r["count"] for r in counted_phrases(texts, all_marked).where("phrase = 'deep sea'").collect()]
+    assert sum(sums) == 600 and len(sums) <= 2 * context.defaultParallelism
